@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from triplespan.operators import graph as G
 from triplespan.operators import matching as M
+from triplespan.operators import mining as MI
+from triplespan.operators import stats as S
 from triplespan.operators import pages as P
 from triplespan.plans.extraction import EntityPlan, RelationPlan
 from triplespan.session import run_folder
 from triplespan.sources import ntriples as NT
-from triplespan.sources.tsv import read_relation_tsv, write_tsv
+from triplespan.sources.tsv import read_partitioned_relation_tsv, read_relation_tsv, write_tsv
 from triplespan.vocab import DEFAULT, DEFAULT_NODE, PAGE_SIZE, RELATION_COLUMNS, TRIPLE_COLUMNS
 
 
@@ -260,7 +262,7 @@ def relation_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def _export(spark: SparkSession, rows: DataFrame, out: str, **kw) -> DataFrame:
     write_tsv(rows, out, **kw)
-    back = read_relation_tsv(spark, out)
+    back = read_partitioned_relation_tsv(spark, out) if kw.get("partition_by") else read_relation_tsv(spark, out)
     # An empty context is written as "" and read back as ""; null never occurs in the export.
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in RELATION_COLUMNS])
 
@@ -303,3 +305,194 @@ def extract_entities(spark: SparkSession, base: str) -> DataFrame:
 
 def extraction_metrics(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).metrics()
+
+
+# ---- corpus mining -----------------------------------------------------------------------
+
+LEFT_SUPPORT = 0.3
+RULE_CONFIDENCE = 0.8
+CUSTOM_SUPPORT = 0.02
+CUSTOM_CONFIDENCE = 0.2
+
+
+def context_tokens(spark: SparkSession, base: str) -> DataFrame:
+    return MI.with_tokens(contexts(spark, base))
+
+
+def context_sets(spark: SparkSession, base: str) -> DataFrame:
+    return MI.with_sets(contexts(spark, base))
+
+
+def _sets(spark: SparkSession, base: str) -> DataFrame:
+    """Token sets of the contexts, written once so both FP-growth fits read the same input."""
+    out = run_folder(spark, "context_sets")
+    MI.with_sets(contexts(spark, base)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def freq_itemsets_left(spark: SparkSession, base: str) -> DataFrame:
+    return MI.frequent_itemsets(_sets(spark, base), "leftset", LEFT_SUPPORT)
+
+
+def freq_itemsets_right(spark: SparkSession, base: str) -> DataFrame:
+    return MI.frequent_itemsets(_sets(spark, base), "rightset", LEFT_SUPPORT)
+
+
+def assoc_rules_left(spark: SparkSession, base: str) -> DataFrame:
+    return MI.association_rules(_sets(spark, base), "leftset", LEFT_SUPPORT, RULE_CONFIDENCE)
+
+
+def assoc_rules_right(spark: SparkSession, base: str) -> DataFrame:
+    return MI.association_rules(_sets(spark, base), "rightset", LEFT_SUPPORT, RULE_CONFIDENCE)
+
+
+def freq_itemsets_custom(spark: SparkSession, base: str) -> DataFrame:
+    return MI.frequent_itemsets(_sets(spark, base), "leftset", CUSTOM_SUPPORT)
+
+
+def assoc_rules_custom(spark: SparkSession, base: str) -> DataFrame:
+    return MI.association_rules(_sets(spark, base), "leftset", CUSTOM_SUPPORT, CUSTOM_CONFIDENCE)
+
+
+def mine_contexts(spark: SparkSession, base: str) -> DataFrame:
+    """Mining run: token sets of both sides, frequent itemsets at support 0.3 and rules at
+    confidence 0.8 per side, all written under one run folder; returns the itemsets."""
+    out = run_folder(spark, "mine_contexts")
+    sets = MI.with_sets(contexts(spark, base))
+    sets.write.mode("overwrite").parquet(f"{out}/sets")
+    sets = spark.read.parquet(f"{out}/sets")
+    itemsets = None
+    for side, col in (("left", "leftset"), ("right", "rightset")):
+        model = MI.fp_growth(sets, col, LEFT_SUPPORT, RULE_CONFIDENCE)
+        items = model.freqItemsets.select(
+            F.lit(side).alias("side"), F.array_sort("items").alias("items"), F.col("freq").cast("bigint")
+        )
+        items.write.mode("overwrite").parquet(f"{out}/itemsets/{side}")
+        model.associationRules.select(
+            F.array_sort("antecedent").alias("antecedent"), "consequent", "confidence", "lift", "support"
+        ).write.mode("overwrite").parquet(f"{out}/rules/{side}")
+        part = spark.read.parquet(f"{out}/itemsets/{side}")
+        itemsets = part if itemsets is None else itemsets.unionByName(part)
+    return itemsets
+
+
+def _vocab(spark: SparkSession, base: str, side: str) -> DataFrame:
+    return MI.vocabulary(MI.with_tokens(contexts(spark, base)), side)
+
+
+def vocabulary_left(spark: SparkSession, base: str) -> DataFrame:
+    return _vocab(spark, base, "left")
+
+
+def vocabulary_right(spark: SparkSession, base: str) -> DataFrame:
+    return _vocab(spark, base, "right")
+
+
+def count_vectors(spark: SparkSession, base: str) -> DataFrame:
+    terms = MI.vocabulary_terms(_vocab(spark, base, "left"))
+    t = MI.with_tokens(contexts(spark, base))
+    return t.select(*RELATION_COLUMNS, MI.count_vector("left", terms).alias("left_counts"))
+
+
+def _filtered(spark: SparkSession, base: str, side: str) -> DataFrame:
+    rare = MI.rare_terms(MI.vocabulary_terms(_vocab(spark, base, side)))
+    t = MI.with_tokens(contexts(spark, base))
+    return t.select(*RELATION_COLUMNS, MI.remove_rare_terms(side, rare).alias(f"{side}_filtered"))
+
+
+def filtered_left(spark: SparkSession, base: str) -> DataFrame:
+    return _filtered(spark, base, "left")
+
+
+def filtered_right(spark: SparkSession, base: str) -> DataFrame:
+    return _filtered(spark, base, "right")
+
+
+def dedupe_by_entity(spark: SparkSession, base: str) -> DataFrame:
+    return MI.dedupe_by_entity(contexts(spark, base))
+
+
+def vocabulary_report(spark: SparkSession, base: str) -> DataFrame:
+    return MI.vocabulary_report(_vocab(spark, base, "left"), _vocab(spark, base, "right"))
+
+
+def sample_preview(spark: SparkSession, base: str) -> DataFrame:
+    return MI.sample_preview(MI.with_sets(contexts(spark, base)))
+
+
+# ---- profiles ----------------------------------------------------------------------------
+
+
+def relation_counts(spark: SparkSession, base: str) -> DataFrame:
+    return S.relation_counts(contexts(spark, base))
+
+
+def entity_relation_counts(spark: SparkSession, base: str) -> DataFrame:
+    return S.entity_relation_counts(contexts(spark, base))
+
+
+def top_entities_per_relation(spark: SparkSession, base: str) -> DataFrame:
+    return S.top_entities_per_relation(S.entity_relation_counts(contexts(spark, base)))
+
+
+def distinct_context_rows(spark: SparkSession, base: str) -> DataFrame:
+    return S.distinct_context_rows(contexts(spark, base))
+
+
+def approx_distinct_context_terms(spark: SparkSession, base: str) -> DataFrame:
+    return S.approx_distinct_terms(MI.with_tokens(contexts(spark, base)))
+
+
+def approx_context_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return S.approx_length_quantiles(MI.with_tokens(contexts(spark, base)))
+
+
+def predicate_counts(spark: SparkSession, base: str) -> DataFrame:
+    return S.predicate_counts(store(spark, base))
+
+
+def class_instance_counts(spark: SparkSession, base: str) -> DataFrame:
+    return S.class_instance_counts(store(spark, base))
+
+
+def top_linked_nodes(spark: SparkSession, base: str) -> DataFrame:
+    return S.top_linked_nodes(store(spark, base))
+
+
+def duplicate_triples(spark: SparkSession, base: str) -> DataFrame:
+    return S.duplicate_triples(store(spark, base))
+
+
+def label_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return S.label_coverage(store(spark, base))
+
+
+def multilingual_labels(spark: SparkSession, base: str) -> DataFrame:
+    return S.multilingual_labels(store(spark, base))
+
+
+def orphan_abstracts(spark: SparkSession, base: str) -> DataFrame:
+    return S.orphan_abstracts(dump(spark, base), store(spark, base))
+
+
+def ambiguous_surface_forms(spark: SparkSession, base: str) -> DataFrame:
+    return S.ambiguous_surface_forms(G.pick_label(store(spark, base)))
+
+
+def entity_type_counts(spark: SparkSession, base: str) -> DataFrame:
+    return S.entity_type_counts(extract_entities(spark, base))
+
+
+# ---- export round trips ------------------------------------------------------------------
+
+
+def tsv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    out = run_folder(spark, "tsv_roundtrip")
+    write_tsv(contexts(spark, base).select(*RELATION_COLUMNS), out)
+    return read_relation_tsv(spark, out)
+
+
+def tsv_partitioned_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    out = run_folder(spark, "tsv_partitioned_roundtrip")
+    write_tsv(contexts(spark, base).select(*RELATION_COLUMNS), out, compression="gzip", partition_by="relation")
+    return read_partitioned_relation_tsv(spark, out)

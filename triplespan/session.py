@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,9 +37,14 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder shared by the cluster"
-        )
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder shared by the cluster"
+            )
+        # A single-machine session without a configured folder: use a fresh local one.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="triplespan-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
