@@ -19,6 +19,7 @@ from triplespan.operators import pages as P
 from triplespan.plans.extraction import EntityPlan, RelationPlan
 from triplespan.session import run_folder
 from triplespan.sources import ntriples as NT
+from triplespan.streaming import jobs as ST
 from triplespan.sources.tsv import read_partitioned_relation_tsv, read_relation_tsv, write_tsv
 from triplespan.vocab import DEFAULT, DEFAULT_NODE, PAGE_SIZE, RELATION_COLUMNS, TRIPLE_COLUMNS
 
@@ -496,3 +497,27 @@ def tsv_partitioned_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "tsv_partitioned_roundtrip")
     write_tsv(contexts(spark, base).select(*RELATION_COLUMNS), out, compression="gzip", partition_by="relation")
     return read_partitioned_relation_tsv(spark, out)
+
+
+# ---- incremental jobs --------------------------------------------------------------------
+
+
+def _source(base: str, name: str) -> str:
+    return f"{base.rstrip('/')}/{name}.parquet"
+
+
+def load_triples_stream(spark: SparkSession, base: str) -> DataFrame:
+    return ST.load_triples_stream(spark, _source(base, "abstract_lines"), run_folder(spark, "load_triples_stream"))
+
+
+def extract_relations_stream(spark: SparkSession, base: str) -> DataFrame:
+    out = run_folder(spark, "extract_relations_stream")
+    return ST.extract_relations_stream(spark, _source(base, "abstract_lines"), store(spark, base), out)
+
+
+def term_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+    return ST.term_counts_stream(spark, _source(base, "context_rows"), run_folder(spark, "term_counts_stream"))
+
+
+def relation_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+    return ST.relation_counts_stream(spark, _source(base, "context_rows"), run_folder(spark, "relation_counts_stream"))
