@@ -232,3 +232,44 @@ def store_abstract_upsert(store: DataFrame, dump: DataFrame, vocab: Vocab = DEFA
         .unionByName(dump.select(*TRIPLE_COLUMNS))
         .distinct()
     )
+
+
+# ---- reference SQL (DuckDB dialect; input tables as views under their names) --------------
+
+SUBJECTS_WITH_PROPERTY_SQL = """
+select distinct subj from kg_triples where pred = 'http://kb.invalid/ontology/abstract'
+"""
+
+PICK_LABEL_SQL = """
+select node, w.label as label, w.lang as lang from (
+  select subj as node,
+         arg_min({'label': obj, 'lang': lang},
+                 (lang is distinct from 'en', obj, lang is not null, coalesce(lang, ''))) as w
+  from kg_triples where pred = 'http://www.w3.org/2000/01/rdf-schema#label' group by subj)
+"""
+
+NODE_TYPES_SQL = """
+with l as (select distinct subj from kg_triples where pred = 'http://www.w3.org/2000/01/rdf-schema#label')
+select distinct t.subj as node, t.obj as type,
+       coalesce(nullif(regexp_extract(t.obj, '([\\p{L}_][\\p{L}\\p{N}._\\-]*)$', 1), ''), t.obj) as type_name
+from kg_triples t
+where t.pred = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' and t.obj_kind = 'iri'
+  and t.subj in (select subj from l) and t.obj in (select subj from l)
+"""
+
+INVERSE_LOOKUP_SQL = """
+with s as (select distinct subj from kg_triples
+           where pred = 'http://kb.invalid/ontology/birthPlace'
+             and obj = 'http://kb.invalid/resource/Ardenmoor' and obj_kind = 'iri'),
+     n as (select subj, regexp_extract(subj, '([\\p{L}_][\\p{L}\\p{N}._\\-]*)$', 1) as ln from s)
+select subj,
+       case when ln = '' then '' else left(subj, length(subj) - length(ln)) end as namespace,
+       case when ln = '' then subj else ln end as local_name
+from n
+"""
+
+RELATION_NAMES_SQL = """
+with i as (select pred as iri from kg_triples
+           union select obj from kg_triples where pred = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type')
+select iri, coalesce(nullif(regexp_extract(iri, '([\\p{L}_][\\p{L}\\p{N}._\\-]*)$', 1), ''), iri) as name from i
+"""

@@ -132,3 +132,25 @@ def vocabulary_report(left: DataFrame, right: DataFrame) -> DataFrame:
 def sample_preview(sets: DataFrame, fraction: float = 0.2, seed: int = 17) -> DataFrame:
     """Bernoulli sample: every row kept independently with probability ``fraction``."""
     return sets.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# ---- reference SQL (DuckDB dialect; input tables as views under their names) --------------
+
+
+def _vocabulary_sql(col: str) -> str:
+    """Top-100 terms of one context side; tokens split at single blanks, trailing empties
+    dropped, null and blank-only values giving no token."""
+    return f"""
+with t as (
+  select unnest(case when {col} is null then []::varchar[]
+                     when {col} <> '' and rtrim({col}, ' ') = '' then []::varchar[]
+                     else string_split(rtrim({col}, ' '), ' ') end) as term
+  from context_rows),
+c as (select term, count(*) as count from t group by term)
+select term, count, rank from (
+  select term, count, row_number() over (order by count desc, term) as rank from c) where rank <= 100
+"""
+
+
+VOCABULARY_LEFT_SQL = _vocabulary_sql("leftcsv")
+VOCABULARY_RIGHT_SQL = _vocabulary_sql("rightcsv")

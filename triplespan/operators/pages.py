@@ -64,3 +64,16 @@ def subject_batches(
     if pages is not None:
         out = out.filter(F.col("page") < pages)
     return out.select("subj", "position", "page")
+
+
+# ---- reference SQL (DuckDB dialect; input tables as views under their names) --------------
+
+SUBJECT_BATCHES_SQL = """
+select subj, position, position // 50 as page from (
+  select subj, row_number() over (order by subj) - 1 as position
+  from (select distinct subj from kg_triples where pred = 'http://kb.invalid/ontology/abstract'))
+"""
+
+SUBJECT_PAGE_SQL = """
+select position, subj from (""" + SUBJECT_BATCHES_SQL + """) where position < 50
+"""

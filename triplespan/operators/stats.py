@@ -204,3 +204,76 @@ def ambiguous_surface_forms(picked_labels: DataFrame) -> DataFrame:
         .agg(F.count_distinct("node").cast("bigint").alias("nodes"), F.min("node").alias("winner"))
         .filter(F.col("nodes") >= 2)
     )
+
+
+# ---- reference SQL (DuckDB dialect; input tables as views under their names) --------------
+
+RELATION_COUNTS_SQL = """
+select relation, count(*) as rows, count(distinct subject) as subjects,
+       count(distinct lower(regexp_replace(trim(entity, ' \t\n\r'), '\\s+', ' ', 'g'))) as entities
+from context_rows group by relation
+"""
+
+ENTITY_RELATION_COUNTS_SQL = """
+select lower(regexp_replace(trim(entity, ' \t\n\r'), '\\s+', ' ', 'g')) as entity_norm, relation, count(*) as rows
+from context_rows
+where entity is not null and trim(entity, ' \t\n\r') <> ''
+group by 1, 2
+"""
+
+TOP_ENTITIES_PER_RELATION_SQL = """
+select relation, rank, entity_norm, rows from (
+  select relation, entity_norm, rows,
+         row_number() over (partition by relation order by rows desc, entity_norm) as rank
+  from (""" + ENTITY_RELATION_COUNTS_SQL + """) c) t
+where rank <= 10
+"""
+
+DISTINCT_CONTEXT_ROWS_SQL = """
+select leftcsv, entity, rightcsv, relation, subject, count(*) as copies
+from context_rows group by all
+"""
+
+PREDICATE_COUNTS_SQL = """
+with s as (select subj, pred, obj, obj_kind, lang, datatype, count(*) as copies from kg_triples group by all)
+select pred,
+       coalesce(nullif(regexp_extract(pred, '([\\p{L}_][\\p{L}\\p{N}._\\-]*)$', 1), ''), pred) as name,
+       sum(copies) as rows, count(*) as statements, count(distinct subj) as subjects
+from s group by pred
+"""
+
+DUPLICATE_TRIPLES_SQL = """
+select subj, pred, obj, obj_kind, lang, datatype, count(*) as copies
+from kg_triples group by all having count(*) >= 2
+"""
+
+CLASS_INSTANCE_COUNTS_SQL = """
+select obj as class,
+       coalesce(nullif(regexp_extract(obj, '([\\p{L}_][\\p{L}\\p{N}._\\-]*)$', 1), ''), obj) as class_name,
+       count(distinct subj) as instances
+from kg_triples where pred = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' group by obj
+"""
+
+LABEL_COVERAGE_SQL = """
+with t as (select distinct obj as class, subj from kg_triples
+           where pred = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'),
+     l as (select distinct subj from kg_triples where pred = 'http://www.w3.org/2000/01/rdf-schema#label')
+select class, count(*) as instances, count(l.subj) as labelled, count(l.subj) / count(*) as share
+from t left join l using (subj) group by class
+"""
+
+TOP_LINKED_NODES_SQL = """
+with p as (select distinct obj as node, subj, pred from kg_triples
+           where obj_kind = 'iri' and pred <> 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'),
+     n as (select node, count(distinct subj) as in_subjects, count(*) as in_rows from p group by node)
+select * from (
+  select row_number() over (order by in_subjects desc, in_rows desc, node) as rank, node, in_subjects, in_rows
+  from n) where rank <= 100
+"""
+
+MULTILINGUAL_LABELS_SQL = """
+select subj as node, list_sort(list_distinct(list(lang) filter (where lang is not null))) as langs,
+       count(distinct obj) as labels
+from kg_triples where pred = 'http://www.w3.org/2000/01/rdf-schema#label'
+group by subj having count(distinct lang) >= 2
+"""
