@@ -15,6 +15,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[4]")
         .appName("triplespan-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

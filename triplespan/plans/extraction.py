@@ -1,9 +1,10 @@
 """Extraction plans: distant-supervision relation and named-entity corpora.
 
-A plan is built lazily from two tables, the parsed abstracts dump and the graph store, and
-exposes each stage as a DataFrame so the stages can be inspected and tested on their own.
-Nothing runs until an action is called on one of them; Catalyst sees one plan from the
-table scans to the five output columns.
+A plan is built from two tables, the parsed abstracts dump and the graph store, and exposes
+each stage as a DataFrame so the stages can be inspected and tested on their own.  Stages
+that several later stages read (graph, pruned graph, picks, sentences, dictionary, spans)
+are written once as Parquet under the plan's run folder; everything between them is one
+lazy Catalyst plan.
 
 Scopes.  Labels are looked up and dictionaries are built within a scope:
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from triplespan.operators import graph as G
 from triplespan.operators import matching as M
 from triplespan.operators.pages import subject_batches
+from triplespan.session import run_folder
 from triplespan.vocab import DEFAULT, PAGE_SIZE, TRIPLE_COLUMNS, Vocab
 
 
@@ -44,15 +46,17 @@ class RelationPlan:
     max_window: int = M.MAX_WINDOW
     workdir: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.workdir is None:
+            self.workdir = run_folder(self.store.sparkSession, "extraction")
+
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write a stage that later stages read several times to ``workdir`` and read it back.
 
         This cuts the lineage (a retried task re-reads the written stage instead of
-        recomputing the graph) and keeps each later plan small.  Without ``workdir`` the
-        stage stays lazy.
+        recomputing the graph from the scans) and keeps each later plan small enough for the
+        optimizer; a fully lazy plan repeats every shared stage in each consumer.
         """
-        if self.workdir is None:
-            return df
         path = f"{self.workdir}/{name}"
         df.write.mode("overwrite").parquet(path)
         return df.sparkSession.read.parquet(path)
