@@ -89,7 +89,7 @@ def test_vocabulary_cut_at_hundred(spark):
 def test_count_vectors_and_filter(spark):
     rows = [("a a B x", "e", "", "r", "s"), (None, "e", "", "r", "s")]
     t = MI.with_tokens(_ctx(spark, rows))
-    got = [r.c for r in t.select(MI.count_vector("left", ["a", "b"]).alias("c")).collect()]
+    got = [r.c for r in MI.with_count_vector(t, "left", ["a", "b"], "c").collect()]
     assert got == [{"a": 2}, {}]
     kept = [r.f for r in t.select(MI.remove_rare_terms("left", ["b"]).alias("f")).collect()]
     assert kept == [["a", "a", "x"], []]

@@ -104,10 +104,13 @@ def sentence_table(articles: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _windows(sents: DataFrame, max_window: int) -> DataFrame:
-    """Every token window of 1..max_window tokens: (scope, subj, sent_id, st, len, wkey)."""
+    """Every token window of 1..max_window tokens: (scope, subj, sent_id, st, len, wkey).
+
+    The lower-cased tokens are projected as a column first, so each window slices that
+    column instead of re-evaluating the lower-casing inside the lambda."""
     keys = _scope(sents)
-    low = F.transform("tokens", lambda t: F.lower(t))
-    size = F.size("tokens")
+    low = F.col("_low")
+    size = F.size(low)
     per_start = F.transform(
         F.sequence(F.lit(1), size),
         lambda i: F.transform(
@@ -116,7 +119,8 @@ def _windows(sents: DataFrame, max_window: int) -> DataFrame:
         ),
     )
     return (
-        sents.filter(size > 0)
+        sents.filter(F.size("tokens") > 0)
+        .select(*keys, "subj", "sent_id", F.transform("tokens", lambda t: F.lower(t)).alias("_low"))
         .select(*keys, "subj", "sent_id", F.explode(F.flatten(per_start)).alias("w"))
         .select(*keys, "subj", "sent_id", "w.st", "w.len", "w.wkey")
     )

@@ -84,15 +84,18 @@ def vocabulary_terms(vocab: DataFrame) -> list[str]:
     return [r["term"] for r in vocab.orderBy("rank").select("term").collect()]
 
 
-def count_vector(tokens_col: str, terms: list[str]):
-    """Map from each vocabulary term occurring in the array to its number of occurrences."""
-    vocab = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
-    kept = F.filter(tokens_col, lambda t: F.array_contains(vocab, t))
+def with_count_vector(df: DataFrame, tokens_col: str, terms: list[str], out_col: str) -> DataFrame:
+    """Add ``out_col``: map from each vocabulary term occurring in ``tokens_col`` to its
+    number of occurrences.  The in-vocabulary tokens are projected first, so the per-term
+    counts scan that short array rather than re-filtering the whole context."""
+    kept = F.filter(tokens_col, lambda t: t.isin(terms)) if terms else F.slice(tokens_col, 1, 0)
     entries = F.transform(
-        F.array_distinct(kept),
-        lambda t: F.struct(t.alias("key"), F.size(F.filter(kept, lambda x: x == t)).cast("bigint").alias("value")),
+        F.array_distinct("_kept"),
+        lambda t: F.struct(
+            t.alias("key"), F.size(F.filter("_kept", lambda x: x == t)).cast("bigint").alias("value")
+        ),
     )
-    return F.map_from_entries(entries)
+    return df.withColumn("_kept", kept).withColumn(out_col, F.map_from_entries(entries)).drop("_kept")
 
 
 def rare_terms(vocab_terms: list[str], fraction: float = RARE_FRACTION) -> list[str]:

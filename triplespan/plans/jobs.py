@@ -392,7 +392,7 @@ def vocabulary_right(spark: SparkSession, base: str) -> DataFrame:
 def count_vectors(spark: SparkSession, base: str) -> DataFrame:
     terms = MI.vocabulary_terms(_vocab(spark, base, "left"))
     t = MI.with_tokens(contexts(spark, base))
-    return t.select(*RELATION_COLUMNS, MI.count_vector("left", terms).alias("left_counts"))
+    return MI.with_count_vector(t, "left", terms, "left_counts").select(*RELATION_COLUMNS, "left_counts")
 
 
 def _filtered(spark: SparkSession, base: str, side: str) -> DataFrame:

@@ -59,36 +59,67 @@ def unescape_literal(body: Column) -> Column:
     return F.when(F.instr(body, "\\") == 0, body).otherwise(F.array_join(F.transform(pieces, decode), ""))
 
 
+# Subject and predicate at the start of a valid statement; the match stops after them, so
+# it never scans a long literal.
+_HEAD_REGEX = r"^(<[^<>\"\s]*>|_:\S+)[ \t]+<([^<>\"\s]*)>[ \t]+"
+
+
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``status`` (empty, comment, parsed, rejected) and the parsed triple columns.
 
-    Triple columns are null unless status is parsed.
+    The full statement pattern is matched once to validate a line.  The parts of a valid
+    line are then cut out with cheap operations: the head (subject, predicate) by a
+    pattern anchored at the start, the object as the rest of the line, and for a literal
+    its language tag or datatype from the short text after the closing quote (which is the
+    last quote of the line, as tags and datatype IRIs contain none).  Triple columns are
+    null unless status is parsed.
     """
     stripped = strip_blanks(F.col(line_col))
-
-    def g(i: int) -> Column:
-        return F.regexp_extract(stripped, STATEMENT_REGEX, i)
-
-    parsed = stripped.rlike(STATEMENT_REGEX)
     status = (
         F.when(stripped == "", "empty")
         .when(stripped.startswith("#"), "comment")
-        .when(parsed, "parsed")
+        .when(stripped.rlike(STATEMENT_REGEX), "parsed")
         .otherwise("rejected")
     )
-    ok = status == "parsed"
-    obj_kind = F.when(g(4) != "", "iri").when(g(5) != "", "bnode").otherwise("literal")
-    return lines.withColumn("status", status).select(
+    staged = lines.select("*", status.alias("status"), stripped.alias("_s"))
+    s = F.col("_s")
+    head = F.regexp_extract(s, _HEAD_REGEX, 0)
+    staged = staged.select(
         "*",
-        F.when(ok, F.when(g(1) != "", g(1)).otherwise(g(2))).alias("subj"),
-        F.when(ok, g(3)).alias("pred"),
-        F.when(ok, F.when(g(4) != "", g(4)).when(g(5) != "", g(5)).otherwise(unescape_literal(g(6)))).alias(
-            "obj"
+        F.when(F.col("status") == "parsed", F.regexp_extract(s, _HEAD_REGEX, 1)).alias("_subj"),
+        F.when(F.col("status") == "parsed", F.regexp_extract(s, _HEAD_REGEX, 2)).alias("pred"),
+        F.when(F.col("status") == "parsed", s.substr(F.length(head) + 1, F.length(s))).alias("_o"),
+    )
+    o = F.col("_o")
+    kind = (
+        F.when(o.isNull(), F.lit(None).cast("string"))
+        .when(o.startswith("<"), "iri")
+        .when(o.startswith("_:"), "bnode")
+        .otherwise("literal")
+    )
+    # Text after the closing quote of a literal: "@tag ." or "^^<datatype> ." or " .".
+    suffix = F.substring_index(o, '"', -1)
+    body = F.expr("substring(_o, 2, length(_o) - length(substring_index(_o, '\"', -1)) - 2)")
+    staged = staged.select("*", kind.alias("_kind"), suffix.alias("_suffix"))
+    lit = F.col("_kind") == "literal"
+    out = staged.select(
+        *lines.columns,
+        "status",
+        F.when(F.col("_subj").startswith("<"), F.expr("substring(_subj, 2, length(_subj) - 2)"))
+        .otherwise(F.col("_subj"))
+        .alias("subj"),
+        "pred",
+        F.when(F.col("_kind") == "iri", F.regexp_extract(o, r"^<([^<>\"\s]*)>", 1))
+        .when(F.col("_kind") == "bnode", F.regexp_extract(o, r"^(_:\S+?)[ \t]*\.$", 1))
+        .when(lit, unescape_literal(body))
+        .alias("obj"),
+        F.col("_kind").alias("obj_kind"),
+        F.when(lit, F.nullif(F.regexp_extract("_suffix", r"^@([A-Za-z0-9-]+)", 1), F.lit(""))).alias("lang"),
+        F.when(lit, F.nullif(F.regexp_extract("_suffix", r"^\^\^<([^<>\"\s]*)>", 1), F.lit(""))).alias(
+            "datatype"
         ),
-        F.when(ok, obj_kind).alias("obj_kind"),
-        F.when(ok & (g(7) != ""), g(7)).alias("lang"),
-        F.when(ok & (g(8) != ""), g(8)).alias("datatype"),
     )
+    return out
 
 
 def parse_triples(lines: DataFrame, line_col: str = "line") -> DataFrame:
