@@ -152,3 +152,15 @@ def test_batched_pages_cover_all_subjects(spark, sf001):
     positions = sorted(r.position for r in pages.collect())
     assert positions == list(range(n))
     assert jobs.extract_relations_batched(spark, sf001).count() > 0
+
+
+def test_describe_one_needs_a_labelled_subject(spark):
+    from triplespan.operators.graph import describe_one
+
+    store = spark.createDataFrame(
+        [_label("A", "A"), _rel("A", "team", "T"), _label("T", "T"), _rel("A", "team", "U"), _rel("B", "team", "T")],
+        TRIPLE,
+    )
+    got = {(r.subj, r.obj) for r in describe_one(store, R + "A").collect()}
+    assert got == {(R + "A", "A"), (R + "A", R + "T"), (R + "T", "T")}
+    assert describe_one(store, R + "B").count() == 0

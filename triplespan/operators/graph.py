@@ -198,7 +198,10 @@ def describe_one(store: DataFrame, uri: str, vocab: Vocab = DEFAULT) -> DataFram
     removed."""
     own = store.filter(F.col("subj") == uri).select(*TRIPLE_COLUMNS).distinct()
     graph = own.unionByName(object_label_rows(own, store, vocab)).distinct()
-    return prune_unlabelled(graph, vocab)
+    # Nothing is described when the subject itself has no label.
+    has_label = own.filter(F.col("pred") == vocab.label).select(F.lit(uri).alias("_uri")).distinct()
+    pruned = prune_unlabelled(graph, vocab).withColumn("_uri", F.lit(uri))
+    return pruned.join(has_label, "_uri", "left_semi").drop("_uri")
 
 
 def inverse_lookup(

@@ -126,15 +126,21 @@ def _windows(sents: DataFrame, max_window: int) -> DataFrame:
     )
 
 
-def match_candidates(sents: DataFrame, gaz: DataFrame, max_window: int = MAX_WINDOW) -> DataFrame:
+def match_candidates(sents: DataFrame, gaz: DataFrame, max_window: int = MAX_WINDOW, stage=None) -> DataFrame:
     """Every (sentence, st, en) whose lower-cased tokens equal a dictionary key, overlaps
-    included, with the key's winning node."""
+    included, with the key's winning node.
+
+    ``stage(name, df)``, when given, materialises the window hits (only windows that met a
+    key, a small table) so the windows are generated once for both the direct and the
+    long-name branch."""
     keys = _scope(sents)
     jkey = F.when(F.col("n") <= max_window, F.col("key")).otherwise(
         F.lower(F.array_join(F.slice("pattern", 1, max_window), " "))
     )
     lookup = gaz.select(*keys, jkey.alias("wkey"), "key", "n", *NODE_COLUMNS)
-    hits = _windows(sents, max_window).join(lookup, [*keys, "wkey"], "inner")
+    hits = _windows(sents, max_window).join(lookup, [*keys, "wkey"], "inner").drop("wkey", "len")
+    if stage is not None:
+        hits = stage("window_hits", hits)
     direct = hits.filter(F.col("n") <= max_window)
     long_hits = hits.filter(F.col("n") > max_window)
     checked = (

@@ -157,7 +157,7 @@ class RelationPlan:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return M.match_candidates(self.sentences, self.gazetteer, self.max_window)
+        return M.match_candidates(self.sentences, self.gazetteer, self.max_window, self._stage)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -235,13 +235,17 @@ class EntityPlan:
     def gazetteer(self) -> DataFrame:
         return self.base._stage("entity_gazetteer", M.gazetteer(self.cloud))
 
+    def _entity_stage(self, name: str, df: DataFrame) -> DataFrame:
+        return self.base._stage("entity_" + name, df)
+
     @cached_property
     def sentences(self) -> DataFrame:
         return self.base._stage("entity_sentences", M.sentence_table(self.base.articles))
 
     @cached_property
     def kept(self) -> DataFrame:
-        return M.resolve_overlaps(M.match_candidates(self.sentences, self.gazetteer, self.max_window))
+        cands = M.match_candidates(self.sentences, self.gazetteer, self.max_window, self._entity_stage)
+        return M.resolve_overlaps(cands)
 
     @cached_property
     def rows(self) -> DataFrame:
