@@ -164,3 +164,14 @@ def test_describe_one_needs_a_labelled_subject(spark):
     got = {(r.subj, r.obj) for r in describe_one(store, R + "A").collect()}
     assert got == {(R + "A", "A"), (R + "A", R + "T"), (R + "T", "T")}
     assert describe_one(store, R + "B").count() == 0
+
+
+def test_relation_coverage_counts(spark, sf001):
+    plan = jobs._plan(spark, sf001)
+    from triplespan.plans.extraction import relation_coverage
+
+    cov = {r.relation: (r.pairs, r.mentioned) for r in relation_coverage(plan).collect()}
+    spans = {(r.subj, r.node, r.node_kind, r.lang, r.datatype, r.relation) for r in plan.spans.collect()}
+    per_rel = collections.Counter(s[-1] for s in spans)
+    assert {k: v[1] for k, v in cov.items() if v[1]} == dict(per_rel)
+    assert all(m <= p for p, m in cov.values())

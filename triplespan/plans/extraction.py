@@ -252,3 +252,22 @@ class EntityPlan:
         types = G.node_types(self.store, self.vocab).select("node", F.col("type_name").alias("relation"))
         spans = self.kept.join(types, "node", "inner")
         return M.relation_rows(M.split_context(spans, self.sentences))
+
+
+def relation_coverage(plan: RelationPlan) -> DataFrame:
+    """Per relation: meaningful (subject, object) pairs, how many of them the corpus mentions
+    at least once, and the share; how much of the graph distant supervision recovers."""
+    node = F.struct(
+        F.col("obj").alias("node"), F.col("obj_kind").alias("node_kind"), F.col("lang"), F.col("datatype")
+    )
+    pairs = plan.meaningful.select("subj", node.alias("nd"), F.explode("relations").alias("relation")).distinct()
+    mentioned = (
+        plan.spans.select("subj", M.node_struct().alias("nd"), "relation")
+        .distinct()
+        .withColumn("hit", F.lit(1))
+    )
+    joined = pairs.join(mentioned, ["subj", "nd", "relation"], "left")
+    return joined.groupBy("relation").agg(
+        F.count(F.lit(1)).cast("bigint").alias("pairs"),
+        F.count("hit").cast("bigint").alias("mentioned"),
+    ).withColumn("share", F.col("mentioned") / F.col("pairs"))

@@ -521,3 +521,10 @@ def term_counts_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def relation_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     return ST.relation_counts_stream(spark, _source(base, "context_rows"), run_folder(spark, "relation_counts_stream"))
+
+
+def relation_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per relation, the meaningful (subject, object) pairs and how many the corpus mentions."""
+    from triplespan.plans.extraction import relation_coverage as coverage
+
+    return coverage(_plan(spark, base, job="relation_coverage"))
