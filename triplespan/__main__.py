@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.format == "tsv":
         write_tsv(df, args.out)
     else:
-        getattr(df.write.mode("overwrite"), args.format)(args.out)
+        getattr(df.write.mode("errorifexists"), args.format)(args.out)
     spark.stop()
     return 0
 

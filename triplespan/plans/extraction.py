@@ -58,7 +58,7 @@ class RelationPlan:
         optimizer; a fully lazy plan repeats every shared stage in each consumer.
         """
         path = f"{self.workdir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return df.sparkSession.read.parquet(path)
 
     # ---- graph -------------------------------------------------------------------------

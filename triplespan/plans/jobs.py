@@ -55,12 +55,12 @@ def load_dump(spark: SparkSession, source: DataFrame, out: str) -> dict[str, Dat
     lines.  Lines are classified once; both tables are written from that one pass."""
     classified = NT.classify_lines(source)
     written = f"{out}/classified"
-    classified.write.mode("overwrite").parquet(written)
+    classified.write.mode("errorifexists").parquet(written)
     c = spark.read.parquet(written)
-    c.filter(F.col("status") == "parsed").select(*TRIPLE_COLUMNS).distinct().write.mode("overwrite").parquet(
+    c.filter(F.col("status") == "parsed").select(*TRIPLE_COLUMNS).distinct().write.mode("errorifexists").parquet(
         f"{out}/triples"
     )
-    c.filter(F.col("status") == "rejected").select("line_id", "line").write.mode("overwrite").parquet(
+    c.filter(F.col("status") == "rejected").select("line_id", "line").write.mode("errorifexists").parquet(
         f"{out}/rejects"
     )
     counts = c.agg(
@@ -100,7 +100,7 @@ def _plan(spark: SparkSession, base: str, scope: str = "global", job: str = "rel
     run folder."""
     out = run_folder(spark, job)
     parsed = dump(spark, base)
-    parsed.write.mode("overwrite").parquet(f"{out}/dump")
+    parsed.write.mode("errorifexists").parquet(f"{out}/dump")
     return RelationPlan(store(spark, base), spark.read.parquet(f"{out}/dump"), scope, workdir=out)
 
 
@@ -184,7 +184,7 @@ def store_abstract_upsert(spark: SparkSession, base: str) -> DataFrame:
     version; the returned frame reads that version."""
     out = run_folder(spark, "store_abstract_upsert")
     merged = G.store_abstract_upsert(store(spark, base), dump(spark, base))
-    merged.write.mode("overwrite").parquet(f"{out}/store")
+    merged.write.mode("errorifexists").parquet(f"{out}/store")
     return spark.read.parquet(f"{out}/store")
 
 
@@ -276,7 +276,7 @@ def run_relation_job(spark: SparkSession, base: str, scope: str, job: str) -> di
     plan = RelationPlan(store(spark, base), loaded["triples"], scope, workdir=out)
     rows = _export(spark, plan.rows, f"{out}/relations")
     metrics = plan.metrics()
-    metrics.write.mode("overwrite").json(f"{out}/metrics")
+    metrics.write.mode("errorifexists").json(f"{out}/metrics")
     return {"rows": rows, "metrics": spark.read.json(f"{out}/metrics"), "load": loaded["counts"]}
 
 
@@ -327,7 +327,7 @@ def context_sets(spark: SparkSession, base: str) -> DataFrame:
 def _sets(spark: SparkSession, base: str) -> DataFrame:
     """Token sets of the contexts, written once so both FP-growth fits read the same input."""
     out = run_folder(spark, "context_sets")
-    MI.with_sets(contexts(spark, base)).write.mode("overwrite").parquet(out)
+    MI.with_sets(contexts(spark, base)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -360,7 +360,7 @@ def mine_contexts(spark: SparkSession, base: str) -> DataFrame:
     confidence 0.8 per side, all written under one run folder; returns the itemsets."""
     out = run_folder(spark, "mine_contexts")
     sets = MI.with_sets(contexts(spark, base))
-    sets.write.mode("overwrite").parquet(f"{out}/sets")
+    sets.write.mode("errorifexists").parquet(f"{out}/sets")
     sets = spark.read.parquet(f"{out}/sets")
     itemsets = None
     for side, col in (("left", "leftset"), ("right", "rightset")):
@@ -368,10 +368,10 @@ def mine_contexts(spark: SparkSession, base: str) -> DataFrame:
         items = model.freqItemsets.select(
             F.lit(side).alias("side"), F.array_sort("items").alias("items"), F.col("freq").cast("bigint")
         )
-        items.write.mode("overwrite").parquet(f"{out}/itemsets/{side}")
+        items.write.mode("errorifexists").parquet(f"{out}/itemsets/{side}")
         model.associationRules.select(
             F.array_sort("antecedent").alias("antecedent"), "consequent", "confidence", "lift", "support"
-        ).write.mode("overwrite").parquet(f"{out}/rules/{side}")
+        ).write.mode("errorifexists").parquet(f"{out}/rules/{side}")
         part = spark.read.parquet(f"{out}/itemsets/{side}")
         itemsets = part if itemsets is None else itemsets.unionByName(part)
     return itemsets
