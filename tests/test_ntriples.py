@@ -65,3 +65,15 @@ def test_long_literal_does_not_overflow(spark):
     body = "word " * 40000
     df = spark.createDataFrame([(1, f'<http://x/s> {A} "{body}"@en .')], "line_id bigint, line string")
     assert parse_triples(df).count() == 1
+
+
+def test_read_dump_text(spark, scratch):
+    from triplespan.sources.ntriples import read_dump_text
+
+    path = f"{scratch}/dump.nt"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(line for _, line in LINES) + "\n")
+    df = read_dump_text(spark, path)
+    assert df.count() == len(LINES)
+    assert df.select("line_id").distinct().count() == len(LINES)
+    assert parse_triples(df).count() == 7

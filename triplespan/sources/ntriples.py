@@ -34,6 +34,17 @@ _PIECE_REGEX = r"(?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|\\.|[^\\]+"
 _ESCAPES = {"\\n": "\n", "\\t": "\t", "\\r": "\r", "\\b": "\b", "\\f": "\f", '\\"': '"', "\\'": "'", "\\\\": "\\"}
 
 
+def read_dump_text(spark, paths: str | list[str]) -> DataFrame:
+    """Read N-Triples text files as dump lines ``(line_id, line)``.
+
+    ``line_id`` is unique across the input (Spark assigns it per partition), not the line's
+    position in the file, which a distributed text reader does not know.
+    """
+    return spark.read.text(paths).select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
+    )
+
+
 def strip_blanks(c: Column) -> Column:
     """Remove blanks and tabs at both ends of a line."""
     return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
