@@ -121,84 +121,154 @@ def _resolve(cands):
     return kept
 
 
-def relation_corpus(lines: list[str], store: list[tuple], scope: str = "global") -> list[tuple]:
-    """Relation rows (leftcsv, entity, rightcsv, relation, subject) by the extraction rules."""
-    dump = {t for t in (parse_line(x) for x in lines) if t not in (None, "reject")}
-    subjects = {t[0] for t in dump if t[1] == ABSTRACT}
-    described = {t for t in store if t[0] in subjects}
-    merged = {t for t in described if t[1] != ABSTRACT} | dump
-    objs = {t[2] for t in merged if t[3] == "iri"}
-    graph = merged | {t for t in store if t[1] == LABEL and t[0] in objs}
+def _prune(graph: set) -> tuple[set, set]:
     labelled = {t[0] for t in graph if t[1] == LABEL}
     pruned = {t for t in graph if t[0] in labelled and (t[3] == "literal" or t[2] in labelled)}
-    by_subj: dict[str, set] = {}
-    for t in pruned:
-        by_subj.setdefault(t[0], set()).add(t)
+    return pruned, labelled
 
-    def picked(node, pred):
-        rows = [(t[2], t[4], t[5], t[3]) for t in by_subj.get(node, ()) if t[1] == pred]
-        return _pick(rows) if rows else None
 
-    articles = {}
-    for s in subjects:
-        if s in labelled and picked(s, ABSTRACT) is not None:
-            articles[s] = picked(s, ABSTRACT)
-    rows_of, meaningful = {}, {}
-    for s, ab in articles.items():
-        lab = picked(s, LABEL)
-        drop = {(s, LABEL, lab[0], lab[3], lab[1], lab[2]), (s, ABSTRACT, ab[0], ab[3], ab[1], ab[2])}
-        rows = [t for t in by_subj[s] if t not in drop]
-        rows_of[s] = rows
-        m: dict[tuple, set] = {}
-        for t in rows:
-            if t[1] in (LINK, SEE_ALSO):
-                continue
-            m.setdefault((t[2], t[3], t[4], t[5]), set()).add(local_name(t[1]))
-        meaningful[s] = m
+def _node_key(node):
+    return tuple((v is not None, v or "") for v in node)
+
+
+def _gazetteer(entries: dict) -> dict:
+    gaz = {}
+    for node, label in entries.items():
+        p = pattern(label)
+        if not p:
+            continue
+        key = " ".join(p).lower()
+        if key not in gaz or _node_key(node) < gaz[key][0]:
+            gaz[key] = (_node_key(node), node, len(p))
+    return {k: (v[1], v[2]) for k, v in gaz.items()}
+
+
+def _matches(text: str, gaz: dict):
+    """(tokens, kept spans) per sentence of ``text``."""
+    lengths = sorted({n for _, n in gaz.values()})
+    for toks in sentences(text):
+        low = [t.lower() for t in toks]
+        cands = []
+        for st in range(len(toks)):
+            for n in lengths:
+                if st + n <= len(toks):
+                    key = " ".join(low[st : st + n])
+                    if key in gaz and gaz[key][1] == n:
+                        cands.append((st + 1, st + n, gaz[key][0]))
+        yield toks, _resolve(cands)
+
+
+def _row(toks, st, en, rel, s):
+    return (" ".join(toks[: st - 1]), " ".join(toks[st - 1 : en]), " ".join(toks[en:]), rel, s)
+
+
+class _Group:
+    """Picks, per-subject rows and meaningful relations of one pruned graph."""
+
+    def __init__(self, pruned: set, subjects: set):
+        self.by_subj: dict[str, set] = {}
+        for t in pruned:
+            self.by_subj.setdefault(t[0], set()).add(t)
+        labelled = {t[0] for t in pruned if t[1] == LABEL}
+        self.articles = {}
+        for s in subjects:
+            if s in labelled and self.picked(s, ABSTRACT) is not None:
+                self.articles[s] = self.picked(s, ABSTRACT)
+        self.rows_of, self.meaningful = {}, {}
+        for s, ab in self.articles.items():
+            lab = self.picked(s, LABEL)
+            drop = {(s, LABEL, lab[0], lab[3], lab[1], lab[2]), (s, ABSTRACT, ab[0], ab[3], ab[1], ab[2])}
+            rows = [t for t in self.by_subj[s] if t not in drop]
+            self.rows_of[s] = rows
+            m: dict[tuple, set] = {}
+            for t in rows:
+                if t[1] in (LINK, SEE_ALSO):
+                    continue
+                m.setdefault((t[2], t[3], t[4], t[5]), set()).add(local_name(t[1]))
+            self.meaningful[s] = m
+
+    def picked(self, node, pred):
+        rows = [(t[2], t[4], t[5], t[3]) for t in self.by_subj.get(node, ()) if t[1] == pred]
+        return _pick(rows) if rows else None
 
-    def cloud_of(subs):
+    def cloud(self, subs, literals=True, keep=None):
         entries = {}
         for s in subs:
-            for t in rows_of[s]:
+            for t in self.rows_of[s]:
                 node = (t[2], t[3], t[4], t[5])
                 if t[3] == "literal":
-                    entries[node] = t[2].lower()
-                else:
-                    lab = picked(t[2], LABEL)
+                    if literals:
+                        entries[node] = t[2].lower()
+                elif keep is None or (t[3] == "iri" and t[2] in keep):
+                    lab = self.picked(t[2], LABEL)
                     if lab is not None:
                         entries[node] = lab[0]
             kind = "bnode" if s.startswith("_:") else "iri"
-            entries[(s, kind, None, None)] = picked(s, LABEL)[0]
-        gaz = {}
-        for node, label in entries.items():
-            p = pattern(label)
-            if not p:
+            entries[(s, kind, None, None)] = self.picked(s, LABEL)[0]
+        return _gazetteer(entries)
+
+    def relation_rows(self, scope: str) -> list[tuple]:
+        out = []
+        global_gaz = self.cloud(self.articles) if scope == "global" else None
+        for s, ab in self.articles.items():
+            if not self.meaningful[s]:
                 continue
-            key = " ".join(p).lower()
-            nk = tuple((v is not None, v or "") for v in node)
-            if key not in gaz or nk < gaz[key][0]:
-                gaz[key] = (nk, node, len(p))
-        return {k: (v[1], v[2]) for k, v in gaz.items()}
+            gaz = global_gaz if scope == "global" else self.cloud([s])
+            for toks, kept in _matches(ab[0], gaz):
+                for st, en, node in kept:
+                    for rel in sorted(self.meaningful[s].get(node, ())):
+                        out.append(_row(toks, st, en, rel, s))
+        return out
+
+
+def _dump_graph(lines: list[str], store: list[tuple]) -> tuple[set, set]:
+    dump = {t for t in (parse_line(x) for x in lines) if t not in (None, "reject")}
+    subjects = {t[0] for t in dump if t[1] == ABSTRACT}
+    described = {t for t in store if t[0] in subjects}
+    merged = {t for t in described if t[1] != ABSTRACT} | dump
+    objs = {t[2] for t in merged if t[3] == "iri"}
+    graph = merged | {t for t in store if t[1] == LABEL and t[0] in objs}
+    return graph, subjects
+
+
+def relation_corpus(lines: list[str], store: list[tuple], scope: str = "global") -> list[tuple]:
+    """Relation rows (leftcsv, entity, rightcsv, relation, subject) by the extraction rules."""
+    graph, subjects = _dump_graph(lines, store)
+    pruned, _ = _prune(graph)
+    return _Group(pruned, subjects).relation_rows(scope)
 
-    global_gaz = cloud_of(articles) if scope == "global" else None
+
+def page_corpus(store: list[tuple], page_size: int = 50) -> list[tuple]:
+    """Relation rows from the store alone, one graph and dictionary per page of subjects."""
+    subjects = sorted({t[0] for t in store if t[1] == ABSTRACT})
     out = []
-    for s, ab in articles.items():
-        if not meaningful[s]:
-            continue
-        gaz = global_gaz if scope == "global" else cloud_of([s])
-        lengths = sorted({n for _, n in gaz.values()})
-        for toks in sentences(ab[0]):
-            low = [t.lower() for t in toks]
-            cands = []
-            for st in range(len(toks)):
-                for n in lengths:
-                    if st + n <= len(toks):
-                        key = " ".join(low[st : st + n])
-                        if key in gaz and gaz[key][1] == n:
-                            cands.append((st + 1, st + n, gaz[key][0]))
-            for st, en, node in _resolve(cands):
-                for rel in sorted(meaningful[s].get(node, ())):
-                    out.append(
-                        (" ".join(toks[: st - 1]), " ".join(toks[st - 1 : en]), " ".join(toks[en:]), rel, s)
-                    )
+    for i in range(0, len(subjects), page_size):
+        page = set(subjects[i : i + page_size])
+        described = {t for t in store if t[0] in page}
+        objs = {t[2] for t in described if t[3] == "iri"}
+        graph = described | {t for t in store if t[1] == LABEL and t[0] in objs}
+        pruned, _ = _prune(graph)
+        out.extend(_Group(pruned, page).relation_rows("global"))
+    return out
+
+
+def entity_corpus(lines: list[str], store: list[tuple]) -> list[tuple]:
+    """Named-entity rows: mentions of typed, labelled nodes, one row per labelled type."""
+    graph, subjects = _dump_graph(lines, store)
+    pruned, _ = _prune(graph)
+    g = _Group(pruned, subjects)
+    store_labelled = {t[0] for t in store if t[1] == LABEL}
+    store_typed = {t[0] for t in store if t[1] == TYPE}
+    typed = store_labelled & store_typed
+    types: dict[str, set] = {}
+    for t in store:
+        if t[1] == TYPE and t[3] == "iri" and t[0] in store_labelled and t[2] in store_labelled:
+            types.setdefault(t[0], set()).add(t[2])
+    gaz = g.cloud(g.articles, literals=False, keep=typed)
+    out = []
+    for s, ab in g.articles.items():
+        for toks, kept in _matches(ab[0], gaz):
+            for st, en, node in kept:
+                for ty in sorted(types.get(node[0], ())) if node[1] == "iri" or node[1] == "bnode" else ():
+                    out.append(_row(toks, st, en, local_name(ty), s))
     return out

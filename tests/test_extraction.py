@@ -175,3 +175,25 @@ def test_relation_coverage_counts(spark, sf001):
     per_rel = collections.Counter(s[-1] for s in spans)
     assert {k: v[1] for k, v in cov.items() if v[1]} == dict(per_rel)
     assert all(m <= p for p, m in cov.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_entity_corpus_matches_rules(spark, data_root, folder):
+    from brute_force import entity_corpus
+
+    base = f"{data_root}/{folder}"
+    lines, store = _tables(base)
+    want = collections.Counter(entity_corpus(lines, store))
+    got = collections.Counter(tuple(r) for r in jobs.extract_entities(spark, base).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_paged_corpus_matches_rules(spark, data_root, folder):
+    from brute_force import page_corpus
+
+    base = f"{data_root}/{folder}"
+    _, store = _tables(base)
+    want = collections.Counter(page_corpus(store))
+    got = collections.Counter(tuple(r) for r in jobs.extract_relations_batched(spark, base).collect())
+    assert got == want
