@@ -147,12 +147,11 @@ def _matches(text: str, gaz: dict):
     """(tokens, kept spans) per sentence of ``text``."""
     lengths = sorted({n for _, n in gaz.values()})
     for toks in sentences(text):
-        low = [t.lower() for t in toks]
         cands = []
         for st in range(len(toks)):
             for n in lengths:
                 if st + n <= len(toks):
-                    key = " ".join(low[st : st + n])
+                    key = " ".join(toks[st : st + n]).lower()
                     if key in gaz and gaz[key][1] == n:
                         cands.append((st + 1, st + n, gaz[key][0]))
         yield toks, _resolve(cands)

@@ -61,13 +61,23 @@ def namespace(c: str | Column) -> Column:
     return F.when(name == "", F.lit("")).otherwise(F.left(col, F.length(col) - F.length(name)))
 
 
+def label_tokens(c: str | Column) -> Column:
+    """Tokens of a label with its parenthesised parts blanked and stray ')' tokens dropped."""
+    toks = tokens(F.regexp_replace(_col(c), PARENTHESIS_REGEX, " "))
+    return F.filter(toks, lambda t: t != ")")
+
+
+def cut_at_comma(toks: str | Column) -> Column:
+    """The tokens before the first ',' token (all of them when there is none)."""
+    col = _col(toks)
+    end = F.array_position(F.concat(col, F.array(F.lit(","))), ",") - 1
+    return F.slice(col, F.lit(1), end.cast("int"))
+
+
 def label_pattern(c: str | Column) -> Column:
     """Token pattern of a label: parenthesised parts blanked, stray ')' dropped,
     cut before the first ',' token.  May be an empty array."""
-    toks = tokens(F.regexp_replace(_col(c), PARENTHESIS_REGEX, " "))
-    toks = F.filter(toks, lambda t: t != ")")
-    comma = F.array_position(toks, ",")
-    return F.when(comma == 0, toks).otherwise(F.slice(toks, F.lit(1), comma - 1))
+    return cut_at_comma(label_tokens(c))
 
 
 def pattern_key(pattern: str | Column) -> Column:

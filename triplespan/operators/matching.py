@@ -12,10 +12,13 @@ that sentence's candidates only, bounded by the sentence length.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.feature import NGram
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplespan.functions.text import label_pattern, pattern_key, sentences, tokens
+from triplespan.functions.text import cut_at_comma, label_tokens, pattern_key, sentences, tokens
 
 NODE_COLUMNS = ["node", "node_kind", "lang", "datatype"]
 
@@ -72,25 +75,36 @@ def label_cloud(rows: DataFrame, labels: DataFrame, subjects: DataFrame, literal
     return out.select(*keys, *NODE_COLUMNS, "label").distinct()
 
 
-def label_patterns(labels: DataFrame, label_col: str = "label") -> DataFrame:
-    """Add ``pattern`` (token array), ``n`` and ``key``; rows with an empty pattern dropped."""
-    return (
-        labels.withColumn("pattern", label_pattern(label_col))
+def label_patterns(labels: DataFrame, label_col: str = "label", keep_empty: bool = False) -> DataFrame:
+    """Add ``pattern`` (token array), ``n`` and ``key``; rows with an empty pattern (key
+    ``''``) are dropped unless ``keep_empty``.
+
+    The label's tokens are projected as a column of their own first, so the tokenizer runs
+    once per label however often the pattern refers to them.
+    """
+    out = (
+        labels.withColumn("_label_tokens", label_tokens(label_col))
+        .withColumn("pattern", cut_at_comma("_label_tokens"))
+        .drop("_label_tokens")
         .withColumn("n", F.size("pattern"))
-        .filter(F.col("n") > 0)
         .withColumn("key", pattern_key("pattern"))
     )
+    return out if keep_empty else out.filter(F.col("n") > 0)
 
 
 def gazetteer(cloud: DataFrame) -> DataFrame:
     """One row per (scope, key): the winning node (smallest node, kind, lang, datatype,
-    nulls first) and its pattern."""
+    nulls first) and its pattern.
+
+    Empty patterns are removed after the aggregation: a filter on the pattern before it
+    would be pushed down to the label scans and re-run the tokenizer there."""
     keys = _scope(cloud)
     best = F.min(F.struct(*NODE_COLUMNS, "n", "pattern")).alias("w")
     return (
-        label_patterns(cloud)
+        label_patterns(cloud, keep_empty=True)
         .groupBy(*keys, "key")
         .agg(best)
+        .filter(F.col("w.n") > 0)
         .select(*keys, "key", "w.n", *[F.col("w." + c).alias(c) for c in NODE_COLUMNS], "w.pattern")
     )
 
@@ -106,24 +120,25 @@ def sentence_table(articles: DataFrame, text_col: str = "text") -> DataFrame:
 def _windows(sents: DataFrame, max_window: int) -> DataFrame:
     """Every token window of 1..max_window tokens: (scope, subj, sent_id, st, len, wkey).
 
-    The lower-cased tokens are projected as a column first, so each window slices that
-    column instead of re-evaluating the lower-casing inside the lambda."""
+    Windows of each length come from Spark ML's ``NGram`` transformer (JVM code, no
+    per-element lambda); a window's key is its text lower-cased after joining, exactly as
+    dictionary keys are built from patterns."""
     keys = _scope(sents)
-    low = F.col("_low")
-    size = F.size(low)
-    per_start = F.transform(
-        F.sequence(F.lit(1), size),
-        lambda i: F.transform(
-            F.sequence(F.lit(1), F.least(F.lit(max_window), size - i + 1)),
-            lambda n: F.struct(i.alias("st"), n.alias("len"), F.array_join(F.slice(low, i, n), " ").alias("wkey")),
-        ),
-    )
-    return (
-        sents.filter(F.size("tokens") > 0)
-        .select(*keys, "subj", "sent_id", F.transform("tokens", lambda t: F.lower(t)).alias("_low"))
-        .select(*keys, "subj", "sent_id", F.explode(F.flatten(per_start)).alias("w"))
-        .select(*keys, "subj", "sent_id", "w.st", "w.len", "w.wkey")
-    )
+    base = sents.filter(F.size("tokens") > 0).select(*keys, "subj", "sent_id", "tokens")
+    parts = []
+    for n in range(1, max_window + 1):
+        grams = NGram(n=n, inputCol="tokens", outputCol="_grams").transform(base)
+        parts.append(
+            grams.select(*keys, "subj", "sent_id", F.posexplode("_grams").alias("_pos", "_gram")).select(
+                *keys,
+                "subj",
+                "sent_id",
+                (F.col("_pos") + 1).cast("int").alias("st"),
+                F.lit(n).alias("len"),
+                F.lower("_gram").alias("wkey"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def match_candidates(sents: DataFrame, gaz: DataFrame, max_window: int = MAX_WINDOW, stage=None) -> DataFrame:
