@@ -73,12 +73,15 @@ class RelationPlan:
 
     @cached_property
     def merged(self) -> DataFrame:
-        """Graph of the subjects: stored statements, dump abstracts replacing stored ones."""
+        """Graph of the subjects: stored statements, dump abstracts replacing stored ones.
+
+        Written once: the graph stage reads it twice (its statements and the objects whose
+        labels are fetched), and recomputing it would scan and join the store again."""
         described = G.describe_subjects(self.store, self.subjects)
-        if self.dump is None:
-            return described
-        dump = self.dump.select(*TRIPLE_COLUMNS).withColumn("scope", F.lit(""))
-        return G.merge_graphs(described, dump, self.vocab)
+        if self.dump is not None:
+            dump = self.dump.select(*TRIPLE_COLUMNS).withColumn("scope", F.lit(""))
+            described = G.merge_graphs(described, dump, self.vocab)
+        return self._stage("merged", described)
 
     @cached_property
     def graph(self) -> DataFrame:
