@@ -251,8 +251,9 @@ def page_corpus(store: list[tuple], page_size: int = 50) -> list[tuple]:
     return out
 
 
-def entity_corpus(lines: list[str], store: list[tuple]) -> list[tuple]:
-    """Named-entity rows: mentions of typed, labelled nodes, one row per labelled type."""
+def entity_corpus(lines: list[str], store: list[tuple], scope: str = "global") -> list[tuple]:
+    """Named-entity rows: mentions of typed, labelled nodes, one row per labelled type;
+    one dictionary for all subjects, or one per subject."""
     graph, subjects = _dump_graph(lines, store)
     pruned, _ = _prune(graph)
     g = _Group(pruned, subjects)
@@ -263,9 +264,10 @@ def entity_corpus(lines: list[str], store: list[tuple]) -> list[tuple]:
     for t in store:
         if t[1] == TYPE and t[3] == "iri" and t[0] in store_labelled and t[2] in store_labelled:
             types.setdefault(t[0], set()).add(t[2])
-    gaz = g.cloud(g.articles, literals=False, keep=typed)
+    global_gaz = g.cloud(g.articles, literals=False, keep=typed) if scope == "global" else None
     out = []
     for s, ab in g.articles.items():
+        gaz = global_gaz if scope == "global" else g.cloud([s], literals=False, keep=typed)
         for toks, kept in _matches(ab[0], gaz):
             for st, en, node in kept:
                 for ty in sorted(types.get(node[0], ())) if node[1] == "iri" or node[1] == "bnode" else ():

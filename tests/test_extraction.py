@@ -197,3 +197,41 @@ def test_paged_corpus_matches_rules(spark, data_root, folder):
     want = collections.Counter(page_corpus(store))
     got = collections.Counter(tuple(r) for r in jobs.extract_relations_batched(spark, base).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_entity_corpus_subject_scope_matches_rules(spark, data_root, folder):
+    from brute_force import entity_corpus
+
+    base = f"{data_root}/{folder}"
+    lines, store = _tables(base)
+    want = collections.Counter(entity_corpus(lines, store, "subject"))
+    got = collections.Counter(tuple(r) for r in jobs.extract_entities_subject_scope(spark, base).collect())
+    assert got == want
+
+
+def test_entity_subject_scope_uses_only_own_objects(spark):
+    # Two subjects; only A relates to X, but B's text names X too.  With one dictionary
+    # per subject, B's mention of X is not tagged; A's own name is.
+    T = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
+    lines = [_abstract("A", "Alpha met Xeno here."), _abstract("B", "Beta saw Xeno there.")]
+    store = [
+        _label("A", "Alpha"), _label("B", "Beta"), _label("X", "Xeno"), _label("Person", "Person"),
+        _rel("A", "knows", "X"),
+        (R + "X", T, R + "Person", "iri", None, None),
+        (R + "A", T, R + "Person", "iri", None, None),
+        (R + "B", T, R + "Person", "iri", None, None),
+    ]
+    from triplespan.plans.extraction import EntityPlan
+
+    ldf = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
+    sdf = spark.createDataFrame(store, TRIPLE)
+    rows = {}
+    for scope in ("global", "subject"):
+        plan = EntityPlan(sdf, parse_triples(ldf), workdir=run_folder(spark, "test"), scope=scope)
+        rows[scope] = collections.Counter(tuple(r) for r in plan.rows.collect())
+    xeno_b = ("Beta saw", "Xeno", "there .", "Person", R + "B")
+    assert rows["global"][xeno_b] == 1
+    assert rows["subject"][xeno_b] == 0
+    assert rows["subject"][("", "Alpha", "met Xeno here .", "Person", R + "A")] == 1
+    assert rows["subject"][("Alpha met", "Xeno", "here .", "Person", R + "A")] == 1

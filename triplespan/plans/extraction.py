@@ -204,18 +204,28 @@ class RelationPlan:
 
 @dataclass
 class EntityPlan:
-    """Named-entity extraction: mentions of typed, labelled nodes, one row per type."""
+    """Named-entity extraction: mentions of typed, labelled nodes, one row per type.
+
+    ``scope`` is ``global`` (one dictionary for all subjects) or ``subject`` (pruning and
+    labels as in the global run, but each subject's text is matched against a dictionary of
+    its own objects and itself only, so a subject's rows never depend on which other
+    subjects are processed with it)."""
 
     store: DataFrame
     dump: DataFrame
     vocab: Vocab = DEFAULT
     max_window: int = M.MAX_WINDOW
     workdir: str | None = None
+    scope: str = "global"
+
+    def __post_init__(self) -> None:
+        if self.scope not in ("global", "subject"):
+            raise ValueError(f"entity extraction scope must be 'global' or 'subject', not {self.scope!r}")
 
     @cached_property
     def base(self) -> RelationPlan:
         return RelationPlan(
-            self.store, self.dump, "global", self.vocab, max_window=self.max_window, workdir=self.workdir
+            self.store, self.dump, self.scope, self.vocab, max_window=self.max_window, workdir=self.workdir
         )
 
     @cached_property
@@ -232,7 +242,9 @@ class EntityPlan:
         rows = b.subject_rows.filter(F.col("obj_kind") == "iri").join(
             self.typed.withColumnRenamed("node", "obj"), "obj", "left_semi"
         )
-        return M.label_cloud(rows, b.labels, b.articles.select("scope", "subj"), literals=False)
+        subs = b.articles.select("scope", "subj")
+        labels = b.labels.drop("scope") if self.scope == "subject" else b.labels
+        return M.label_cloud(b._dictionary_scope(rows), labels, b._dictionary_scope(subs), literals=False)
 
     @cached_property
     def gazetteer(self) -> DataFrame:
@@ -243,7 +255,8 @@ class EntityPlan:
 
     @cached_property
     def sentences(self) -> DataFrame:
-        return self.base._stage("entity_sentences", M.sentence_table(self.base.articles))
+        articles = self.base._dictionary_scope(self.base.articles)
+        return self.base._stage("entity_sentences", M.sentence_table(articles))
 
     @cached_property
     def kept(self) -> DataFrame:

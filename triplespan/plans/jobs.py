@@ -304,6 +304,15 @@ def extract_entities(spark: SparkSession, base: str) -> DataFrame:
     return _export(spark, plan.rows, f"{out}/entities")
 
 
+def extract_entities_subject_scope(spark: SparkSession, base: str) -> DataFrame:
+    """Named-entity corpus with one dictionary per subject: each subject's text is matched
+    against its own typed objects and itself, so its rows do not depend on batching."""
+    out = run_folder(spark, "extract_entities_subject_scope")
+    loaded = load_dump(spark, lines(spark, base), f"{out}/load")
+    plan = EntityPlan(store(spark, base), loaded["triples"], workdir=out, scope="subject")
+    return _export(spark, plan.rows, f"{out}/entities")
+
+
 def extraction_metrics(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).metrics()
 
