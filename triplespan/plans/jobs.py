@@ -19,6 +19,7 @@ from triplespan.operators import pages as P
 from triplespan.plans.extraction import EntityPlan, RelationPlan
 from triplespan.session import run_folder
 from triplespan.sources import ntriples as NT
+from triplespan.sources.layout import spread
 from triplespan.streaming import jobs as ST
 from triplespan.sources.tsv import read_partitioned_relation_tsv, read_relation_tsv, write_tsv
 from triplespan.vocab import DEFAULT, DEFAULT_NODE, PAGE_SIZE, RELATION_COLUMNS, TRIPLE_COLUMNS
@@ -30,7 +31,8 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, base: str) -> DataFrame:
-    return table(spark, base, "abstract_lines")
+    """Dump lines, spread over enough tasks for the per-line parsing."""
+    return spread(table(spark, base, "abstract_lines"))
 
 
 def store(spark: SparkSession, base: str) -> DataFrame:
@@ -38,7 +40,8 @@ def store(spark: SparkSession, base: str) -> DataFrame:
 
 
 def contexts(spark: SparkSession, base: str) -> DataFrame:
-    return table(spark, base, "context_rows")
+    """Relation-context rows, spread over enough tasks for tokenizing and FP-growth."""
+    return spread(table(spark, base, "context_rows"))
 
 
 def dump(spark: SparkSession, base: str) -> DataFrame:
