@@ -117,43 +117,57 @@ def sentence_table(articles: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def _windows(sents: DataFrame, max_window: int) -> DataFrame:
-    """Every token window of 1..max_window tokens: (scope, subj, sent_id, st, len, wkey).
+def _windows(sents: DataFrame, max_window: int, sentence_key: list[str]) -> DataFrame:
+    """Every token window of 1..max_window tokens: (scope, *sentence_key, st, wkey).
 
     Windows of each length come from Spark ML's ``NGram`` transformer (JVM code, no
     per-element lambda); a window's key is its text lower-cased after joining, exactly as
     dictionary keys are built from patterns."""
     keys = _scope(sents)
-    base = sents.filter(F.size("tokens") > 0).select(*keys, "subj", "sent_id", "tokens")
+    base = sents.filter(F.size("tokens") > 0).select(*keys, *sentence_key, "tokens")
     parts = []
     for n in range(1, max_window + 1):
         grams = NGram(n=n, inputCol="tokens", outputCol="_grams").transform(base)
         parts.append(
-            grams.select(*keys, "subj", "sent_id", F.posexplode("_grams").alias("_pos", "_gram")).select(
+            grams.select(*keys, *sentence_key, F.posexplode("_grams").alias("_pos", "_gram")).select(
                 *keys,
-                "subj",
-                "sent_id",
+                *sentence_key,
                 (F.col("_pos") + 1).cast("int").alias("st"),
-                F.lit(n).alias("len"),
                 F.lower("_gram").alias("wkey"),
             )
         )
     return reduce(DataFrame.unionByName, parts)
 
 
+def with_sentence_ids(sents: DataFrame) -> DataFrame:
+    """Add ``sid``, a 64-bit id unique per sentence row.
+
+    Matching then shuffles up to ``max_window`` rows per token keyed by this id instead of
+    the subject IRI and sentence number.  The id is only stable once the table is written:
+    add it right before writing a stage, never to a table that is recomputed."""
+    return sents.withColumn("sid", F.monotonically_increasing_id())
+
+
 def match_candidates(sents: DataFrame, gaz: DataFrame, max_window: int = MAX_WINDOW, stage=None) -> DataFrame:
     """Every (sentence, st, en) whose lower-cased tokens equal a dictionary key, overlaps
     included, with the key's winning node.
 
-    ``stage(name, df)``, when given, materialises the window hits (only windows that met a
-    key, a small table) so the windows are generated once for both the direct and the
-    long-name branch."""
+    When ``sents`` carries ``sid`` (``with_sentence_ids``), the windows carry only that id,
+    and the hits, a small share of the windows, get their subject and sentence number back
+    by a join with the sentence index.  ``stage(name, df)``, when given, materialises the
+    window hits so the windows are generated once for both the direct and the long-name
+    branch."""
     keys = _scope(sents)
+    compact = "sid" in sents.columns
+    sentence_key = ["sid"] if compact else ["subj", "sent_id"]
     jkey = F.when(F.col("n") <= max_window, F.col("key")).otherwise(
         F.lower(F.array_join(F.slice("pattern", 1, max_window), " "))
     )
     lookup = gaz.select(*keys, jkey.alias("wkey"), "key", "n", *NODE_COLUMNS)
-    hits = _windows(sents, max_window).join(lookup, [*keys, "wkey"], "inner").drop("wkey", "len")
+    hits = _windows(sents, max_window, sentence_key).join(lookup, [*keys, "wkey"], "inner").drop("wkey")
+    if compact:
+        index = sents.select("sid", "subj", "sent_id")
+        hits = hits.join(index, "sid", "inner").drop("sid")
     if stage is not None:
         hits = stage("window_hits", hits)
     direct = hits.filter(F.col("n") <= max_window)

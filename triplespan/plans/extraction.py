@@ -156,7 +156,8 @@ class RelationPlan:
     # ---- text and matching -------------------------------------------------------------
     @cached_property
     def sentences(self) -> DataFrame:
-        return self._stage("sentences", M.sentence_table(self._dictionary_scope(self.active)))
+        sents = M.sentence_table(self._dictionary_scope(self.active))
+        return self._stage("sentences", M.with_sentence_ids(sents))
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -256,7 +257,7 @@ class EntityPlan:
     @cached_property
     def sentences(self) -> DataFrame:
         articles = self.base._dictionary_scope(self.base.articles)
-        return self.base._stage("entity_sentences", M.sentence_table(articles))
+        return self.base._stage("entity_sentences", M.with_sentence_ids(M.sentence_table(articles)))
 
     @cached_property
     def kept(self) -> DataFrame:
