@@ -235,3 +235,18 @@ def test_entity_subject_scope_uses_only_own_objects(spark):
     assert rows["subject"][xeno_b] == 0
     assert rows["subject"][("", "Alpha", "met Xeno here .", "Person", R + "A")] == 1
     assert rows["subject"][("Alpha met", "Xeno", "here .", "Person", R + "A")] == 1
+
+
+def test_compact_sentence_ids_give_the_same_candidates(spark, sf001):
+    plan = RelationPlan(jobs.store(spark, sf001), jobs.dump(spark, sf001), workdir=run_folder(spark, "t"))
+    from triplespan.operators import matching as M
+
+    with_ids = plan.sentences
+    assert "sid" in with_ids.columns
+    assert with_ids.select("sid").distinct().count() == with_ids.count()
+    plain = with_ids.drop("sid")
+    compact = M.match_candidates(with_ids, plan.gazetteer, plan.max_window)
+    direct = M.match_candidates(plain, plan.gazetteer, plan.max_window)
+    got = collections.Counter(map(tuple, compact.collect()))
+    assert got == collections.Counter(map(tuple, direct.collect()))
+    assert sum(got.values()) > 0
