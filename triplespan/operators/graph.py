@@ -53,14 +53,16 @@ def object_label_rows(graph: DataFrame, store: DataFrame, vocab: Vocab = DEFAULT
     """Stored label statements of every IRI object of ``graph``, per scope.
 
     Objects are first reduced to distinct (scope, node) pairs, so a hub object costs one
-    row however many statements point at it.
+    row however many statements point at it.  A label statement stored twice comes out
+    twice: the store's label rows are joined as they are, without a de-duplicating shuffle
+    of all of them, and callers take the distinct union with their graph.
     """
     objects = (
         graph.filter(F.col("obj_kind") == "iri")
         .select(*(["scope"] if "scope" in graph.columns else []), F.col("obj").alias("subj"))
         .distinct()
     )
-    labels = store.filter(F.col("pred") == vocab.label).select(*TRIPLE_COLUMNS).distinct()
+    labels = store.filter(F.col("pred") == vocab.label).select(*TRIPLE_COLUMNS)
     out = labels.join(objects, "subj", "inner")
     return out.select(*[c for c in SCOPED if c in out.columns])
 
