@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplespan.operators.graph import subjects_with_property
+from triplespan.session import checkpoint_root
 from triplespan.vocab import DEFAULT, PAGE_SIZE, Vocab
 
 _LOW_BITS = (1 << 33) - 1
@@ -22,8 +23,8 @@ def number_rows(df: DataFrame, order_col: str) -> DataFrame:
     """Add ``position`` (0-based, global) in ascending ``order_col`` order.
 
     ``df`` must be distinct in ``order_col``.  The sorted frame is checkpointed (written to the
-    session's checkpoint directory) so that counts and rows come from the same partitioning
-    even when tasks are retried.
+    session's checkpoint folder, see ``checkpoint_root``) so that counts and rows come from
+    the same partitioning even when tasks are retried.
     """
     spark = df.sparkSession
     ordered = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
@@ -31,8 +32,8 @@ def number_rows(df: DataFrame, order_col: str) -> DataFrame:
     ordered = ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
     )
-    if spark.sparkContext.getCheckpointDir() is not None:
-        ordered = ordered.checkpoint(eager=True)
+    checkpoint_root(spark)
+    ordered = ordered.checkpoint(eager=True)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: bounded by the partition count, not by the data.
     offsets = counts.select(
