@@ -250,3 +250,13 @@ def test_compact_sentence_ids_give_the_same_candidates(spark, sf001):
     got = collections.Counter(map(tuple, compact.collect()))
     assert got == collections.Counter(map(tuple, direct.collect()))
     assert sum(got.values()) > 0
+
+
+def test_overlap_components(spark):
+    from triplespan.operators.matching import overlap_components
+
+    # One sentence: [1,3] and [2,5] overlap, [5,5] touches [2,5], [7,8] stands alone.
+    rows = [("s", 1, 1, 3), ("s", 1, 2, 5), ("s", 1, 5, 5), ("s", 1, 7, 8), ("s", 2, 1, 1)]
+    df = spark.createDataFrame(rows, "subj string, sent_id int, st int, en int")
+    got = {(r["sent_id"], r["st"], r["en"]): r["comp"] for r in overlap_components(df).collect()}
+    assert got == {(1, 1, 3): 1, (1, 2, 5): 1, (1, 5, 5): 1, (1, 7, 8): 2, (2, 1, 1): 1}

@@ -15,7 +15,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.feature import NGram
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplespan.functions.text import cut_at_comma, label_tokens, pattern_key, sentences, tokens
@@ -183,9 +183,33 @@ def match_candidates(sents: DataFrame, gaz: DataFrame, max_window: int = MAX_WIN
     return direct.select(*cols).unionByName(checked.select(*cols))
 
 
+def overlap_components(cands: DataFrame) -> DataFrame:
+    """Add ``comp``: the number of the candidate's overlap component within its sentence.
+
+    A component is a maximal run of candidates linked by shared tokens.  In order of start,
+    a candidate opens a new component when it starts after every earlier candidate ended;
+    the component number is the running count of such openings.  Both are running window
+    aggregates over the sentence, which Spark streams in start order (spilling when a
+    sentence is huge) instead of gathering the sentence into one array."""
+    keys = _scope(cands)
+    order = Window.partitionBy(*keys, "subj", "sent_id").orderBy("st", "en")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = F.coalesce(F.max("en").over(before) < F.col("st"), F.lit(True))
+    return cands.withColumn("_opens", opens.cast("int")).withColumn(
+        "comp", F.sum("_opens").over(upto)
+    ).drop("_opens")
+
+
 def resolve_overlaps(cands: DataFrame) -> DataFrame:
     """Per sentence, keep candidates longest first, then leftmost, then smallest node, each
-    only when it shares no token with one kept before."""
+    only when it shares no token with one kept before.
+
+    Whether a candidate is kept depends only on candidates it overlaps, directly or through
+    a chain, so the greedy choice is made per overlap component: the same result as over
+    the whole sentence, with groups bounded by a run of overlapping names rather than by
+    the sentence length.  The grouping keys extend the window's partitioning keys, so no
+    extra shuffle is planned."""
     keys = _scope(cands)
     item = F.struct(
         (F.col("st") - F.col("en") - 1).alias("nlen"),
@@ -193,7 +217,11 @@ def resolve_overlaps(cands: DataFrame) -> DataFrame:
         *[F.col(c).alias(c) for c in NODE_COLUMNS],
         F.col("en").alias("en"),
     )
-    grouped = cands.groupBy(*keys, "subj", "sent_id").agg(F.array_sort(F.collect_list(item)).alias("c"))
+    grouped = (
+        overlap_components(cands)
+        .groupBy(*keys, "subj", "sent_id", "comp")
+        .agg(F.array_sort(F.collect_list(item)).alias("c"))
+    )
     kept = F.aggregate(
         "c",
         F.slice("c", 1, 0),
