@@ -20,6 +20,7 @@ from triplespan.plans.extraction import EntityPlan, RelationPlan
 from triplespan.session import run_folder
 from triplespan.sources import ntriples as NT
 from triplespan.sources.layout import spread
+from triplespan.sources.store import write_store
 from triplespan.streaming import jobs as ST
 from triplespan.sources.tsv import read_partitioned_relation_tsv, read_relation_tsv, write_tsv
 from triplespan.vocab import DEFAULT, DEFAULT_NODE, PAGE_SIZE, RELATION_COLUMNS, TRIPLE_COLUMNS
@@ -83,6 +84,14 @@ def load_triples(spark: SparkSession, base: str) -> DataFrame:
     return load_dump(spark, lines(spark, base), out)["triples"]
 
 
+def load_store(spark: SparkSession, base: str) -> DataFrame:
+    """Load the graph store: its distinct statements written in (pred, subj) order to a fresh
+    folder, read back from there."""
+    out = f"{run_folder(spark, 'load_store')}/store"
+    write_store(store(spark, base), out)
+    return spark.read.parquet(out)
+
+
 def load_rejects(spark: SparkSession, base: str) -> DataFrame:
     return NT.reject_lines(lines(spark, base))
 
