@@ -47,7 +47,7 @@ def read_dump_text(spark, paths: str | list[str]) -> DataFrame:
 
 def strip_blanks(c: Column) -> Column:
     """Remove blanks and tabs at both ends of a line."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.trim(c, F.lit(" \t"))
 
 
 def unescape_literal(body: Column) -> Column:
@@ -93,13 +93,24 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .otherwise("rejected")
     )
     staged = lines.select("*", status.alias("status"), stripped.alias("_s"))
+    return _cut_statement(staged, F.col("status") == "parsed", [*lines.columns, "status"])
+
+
+def _cut_statement(staged: DataFrame, valid: Column | None, keep: list[str]) -> DataFrame:
+    """``keep`` plus the triple columns cut from ``_s``, a stripped line that matches the
+    statement pattern where ``valid`` holds (every row when ``valid`` is None); the triple
+    columns are null where it does not."""
+
+    def only(c: Column) -> Column:
+        return c if valid is None else F.when(valid, c)
+
     s = F.col("_s")
     head = F.regexp_extract(s, _HEAD_REGEX, 0)
     staged = staged.select(
         "*",
-        F.when(F.col("status") == "parsed", F.regexp_extract(s, _HEAD_REGEX, 1)).alias("_subj"),
-        F.when(F.col("status") == "parsed", F.regexp_extract(s, _HEAD_REGEX, 2)).alias("pred"),
-        F.when(F.col("status") == "parsed", s.substr(F.length(head) + 1, F.length(s))).alias("_o"),
+        only(F.regexp_extract(s, _HEAD_REGEX, 1)).alias("_subj"),
+        only(F.regexp_extract(s, _HEAD_REGEX, 2)).alias("pred"),
+        only(s.substr(F.length(head) + 1, F.length(s))).alias("_o"),
     )
     o = F.col("_o")
     kind = (
@@ -113,9 +124,8 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     body = F.expr("substring(_o, 2, length(_o) - length(substring_index(_o, '\"', -1)) - 2)")
     staged = staged.select("*", kind.alias("_kind"), suffix.alias("_suffix"))
     lit = F.col("_kind") == "literal"
-    out = staged.select(
-        *lines.columns,
-        "status",
+    return staged.select(
+        *keep,
         F.when(F.col("_subj").startswith("<"), F.expr("substring(_subj, 2, length(_subj) - 2)"))
         .otherwise(F.col("_subj"))
         .alias("subj"),
@@ -130,12 +140,17 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
             "datatype"
         ),
     )
-    return out
 
 
 def parse_triples(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Distinct statements of the parsable lines (subj, pred, obj, obj_kind, lang, datatype)."""
-    return classify_lines(lines, line_col).filter(F.col("status") == "parsed").select(*TRIPLE_COLUMNS).distinct()
+    """Distinct statements of the parsable lines (subj, pred, obj, obj_kind, lang, datatype).
+
+    Lines are filtered by the statement pattern first and then cut without a status column:
+    a filter on a computed status would be pushed below its projection and match the
+    pattern a second time."""
+    stripped = lines.select(strip_blanks(F.col(line_col)).alias("_s"))
+    valid = stripped.filter(F.col("_s").rlike(STATEMENT_REGEX))
+    return _cut_statement(valid, None, []).select(*TRIPLE_COLUMNS).distinct()
 
 
 def reject_lines(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
