@@ -121,5 +121,5 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
-    found = find_items(docs, items).select("doc_id").distinct()
+    found = staged(find_items(docs, items).select("doc_id").distinct(), "contaminated")
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)

@@ -1,64 +1,53 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document is a set of words weighted by how often they occur.  Each of ``SAMPLES`` samples
-draws, from the hash of a word alone, two gamma variates and a uniform one; they turn the
-word's weight into a level and a priority, and the word of the smallest priority with its
-level is the sample.  Two documents have equal samples with the probability of their
-generalised Jaccard similarity: the summed smaller over the summed larger weights.
+A document is a set of words weighted by how often they occur.  Each sample draws, from the
+hash of a word alone, two gamma variates and a uniform one; they turn the word's weight into a
+level and a priority, and the word of the smallest priority with its level is the sample.
+Two documents have equal samples with the probability of their generalised Jaccard
+similarity: the summed smaller over the summed larger weights.
+
+The words are dealt into strata by their hash, and each stratum is sampled on its own, so a
+word takes part in a quarter of the samples instead of all.
 """
 
 from __future__ import annotations
 
-from math import exp, log
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplespan.llm.common import staged
 
-SAMPLES = 32
-# Steps of the table that turns uniform bits into gamma variates.
-_STEPS = 4096
+STRATA = 4
+SAMPLES = 12
 _FIRST = -(2**63)
 
 
-def _gamma_quantiles() -> list[float]:
-    """Quantiles of the gamma distribution with shape 2, P(X <= x) = 1 - (1 + x) exp(-x), by bisection."""
-    values, low = [], 0.0
-    for i in range(_STEPS):
-        target, high = (i + 0.5) / _STEPS, 40.0
-        floor = low
-        for _ in range(50):
-            middle = (floor + high) / 2
-            floor, high = (middle, high) if 1 - (1 + middle) * exp(-middle) < target else (floor, middle)
-        low = floor
-        values.append(high)
-    return values
-
-
 def _samples() -> list[Column]:
-    """For each sample the smallest priority (upper bits) and the word and level it belongs to (lower 16 bits).
+    """For each sample of a stratum the smallest priority (upper bits) and, in the lower 16 bits,
+    the word and level it belongs to.
 
     Reads the columns ``term`` (hash of a word) and ``weight`` (logarithm of its count)."""
-    gammas = _gamma_quantiles()
-    gamma = F.array(*[F.lit(g) for g in gammas])
-    log_gamma = F.array(*[F.lit(log(g)) for g in gammas])
     out = []
     for k in range(SAMPLES):
         bits = F.xxhash64("term", F.lit(k))
-        r = F.get(gamma, bits.bitwiseAND(F.lit(_STEPS - 1)).cast("int"))
-        log_c = F.get(log_gamma, F.shiftright(bits, 12).bitwiseAND(F.lit(_STEPS - 1)).cast("int"))
-        beta = F.shiftrightunsigned(bits, 24) / F.lit(float(2**40))
+
+        def gamma(at: int, bits: Column = bits) -> Column:
+            """Gamma variate of shape 2: minus the logarithm of a product of two uniform ones."""
+            first, second = (F.shiftrightunsigned(bits, at + 12 * i).bitwiseAND(F.lit(4095)) + F.lit(0.5) for i in (0, 1))
+            return -F.log(first * second * F.lit(2.0**-24))
+
+        r, c = gamma(0), gamma(24)
+        beta = F.shiftrightunsigned(bits, 24) * F.lit(2.0**-40)
         level = F.floor(F.col("weight") / r + beta)
-        priority = log_c - r * (level - beta + 1)
-        # Priorities lie between -100 and 4 for counts below 10^40.
-        upper = F.shiftleft(((priority + 128) * F.lit(float(2**38))).cast("long"), 16)
+        priority = F.log(c) - r * (level - beta + 1)
+        # Priorities lie between -128 and 4 for counts below 10^40; 38 bits keep their fraction.
+        upper = F.shiftleft(((priority + 128) * F.lit(2.0**38)).cast("long"), 16)
         out.append(F.min(upper.bitwiseOR(F.xxhash64("term", level).bitwiseAND(F.lit(0xFFFF)))).alias(f"s{k}"))
     return out
 
 
 def signatures(texts: DataFrame, *keys: str) -> DataFrame:
-    """``keys`` and the column ``signature``, an array of ``SAMPLES`` numbers, of each text.
+    """``keys``, ``stratum`` and ``samples`` (numbers of 16 bits), for each stratum of a text that has words.
 
     Words are lower-case runs of other characters than white space.  A text without words has
     one empty word.  Rows with equal keys count as one text.
@@ -69,19 +58,28 @@ def signatures(texts: DataFrame, *keys: str) -> DataFrame:
         .groupBy(*keys, "term")
         .agg(F.log(F.count(F.lit(1)).cast("double")).alias("weight"))
     )
-    sampled = terms.groupBy(*keys).agg(*_samples())
+    stratum = F.shiftrightunsigned("term", 62).cast("int")
+    sampled = terms.groupBy(*keys, stratum.alias("stratum")).agg(*_samples())
     parts = [F.col(f"s{k}").bitwiseAND(F.lit(0xFFFF)).cast("int") for k in range(SAMPLES)]
-    return sampled.select(*keys, F.array(*parts).alias("signature"))
+    return sampled.select(*keys, "stratum", F.array(*parts).alias("samples"))
+
+
+def whole_signature(condition: Column) -> Column:
+    """Aggregate: the samples of all strata of the rows that meet ``condition``, null where a stratum has no word."""
+    empty = F.array(*[F.lit(None).cast("int")] * SAMPLES)
+    strata = [F.max(F.when(condition & (F.col("stratum") == k), F.col("samples"))) for k in range(STRATA)]
+    return F.concat(*[F.coalesce(s, empty) for s in strata])
 
 
 def as_text(signature: Column) -> Column:
-    """A signature as four hexadecimal digits per sample."""
-    return F.array_join(F.transform(signature, lambda s: F.lower(F.lpad(F.hex(s), 4, "0"))), "")
+    """A signature as four hexadecimal digits per sample, ``----`` for those of strata without words."""
+    return F.array_join(F.transform(signature, lambda s: F.lower(F.lpad(F.hex(s), 4, "0"))), "", "----")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal samples: the estimated similarity of two documents."""
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.lit(float(SAMPLES))
+    """Share of equal samples among the strata with words: the estimated similarity of two documents."""
+    equal = F.zip_with(a, b, lambda x, y: F.when(x.isNotNull() | y.isNotNull(), x.eqNullSafe(y)))
+    return F.size(F.filter(equal, lambda e: e)) / F.size(F.filter(equal, lambda e: e.isNotNull())).cast("double")
 
 
 def next_ids(ids: DataFrame) -> DataFrame:
@@ -130,8 +128,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     both = F.array(*[F.struct(F.lit(e).alias("is_edited"), F.col(c).alias("text")) for e, c in ((False, "text"), (True, "edited"))])
     sampled = signatures(edited.select("id", F.explode(both).alias("t")).select("id", "t.*"), "id", "is_edited")
     paired = sampled.groupBy("id").agg(
-        F.max(F.when(~F.col("is_edited"), F.col("signature"))).alias("own"),
-        F.max(F.when(F.col("is_edited"), F.col("signature"))).alias("other"),
+        whole_signature(~F.col("is_edited")).alias("own"), whole_signature(F.col("is_edited")).alias("other")
     )
     described = edited.select(
         "id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")

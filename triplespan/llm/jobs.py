@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplespan.llm import benchmarks, fingerprints, language, lines, simhash, tokens, toxicity
+from triplespan.llm import benchmarks, fingerprints, language, lines, mixing, perplexity, shards, simhash, tokens, toxicity
 from triplespan.llm.common import documents, fold
 
 
@@ -54,3 +54,34 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents contain, by document and item."""
     return benchmarks.find_items(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes."""
+    return shards.shard_documents(documents(spark, tables_dir), 24).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+# Long texts are a domain of their own: they teach the use of long contexts.
+LENGTH_DOMAIN = F.expr("case when length(text) >= 8000 then 'long' else 'short' end")
+TARGET_WEIGHTS = {"domain": {"long": 0.4, "short": 0.6}, "lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document is used in a mixture of half of all words, in up to four epochs."""
+    return mixing.mix(documents(spark, tables_dir), LENGTH_DOMAIN, TARGET_WEIGHTS, share=0.5, epochs=4)
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a class model learned from six of seven folds."""
+    docs = documents(spark, tables_dir)
+    held_out = fold(7) == 2
+    scored = perplexity.score_texts(docs, docs.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

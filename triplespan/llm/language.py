@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplespan.llm.common import in_bounded_sample
@@ -194,29 +194,32 @@ def train(labelled: DataFrame) -> ByteNetwork | None:
     return network
 
 
-def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
-    """One row per document: doc_id, lang_pred, score (pooled probability of that language).
+def label(text: Column, network: ByteNetwork | None) -> Column:
+    """Struct of ``lang_pred`` and ``score``, the pooled probability of that language.
 
     ``lang_pred`` is ``und`` with score 0 when the text is null or has no letter, or when
     there is no trained network.  Texts of any length are read to their end.
     """
     if network is None:
-        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = np.array([*network.languages, UNDETERMINED], dtype=object)
-        for b in batches:
-            texts = [t.encode() if t and _LETTER.search(t) else b"" for t in b["text"]]
+        for batch in batches:
+            texts = [t.encode() if t and _LETTER.search(t) else b"" for t in batch]
             pooled = network.pooled(texts)
             best = np.where([bool(t) for t in texts], pooled.argmax(axis=1), len(names) - 1)
-            yield pd.DataFrame(
-                {"doc_id": b["doc_id"], "lang_pred": names[best], "score": np.clip(pooled.max(axis=1), 0.0, 1.0)}
-            )
+            yield pd.DataFrame({"lang_pred": names[best], "score": np.clip(pooled.max(axis=1), 0.0, 1.0)})
+
+    return run(text)
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, lang_pred string, score double")
+
+def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
+    """One row per document: doc_id, lang_pred, score (see ``label``)."""
+    return docs.select("doc_id", label(F.col("text"), network).alias("found")).select("doc_id", "found.*")
 
 
 def drop_undetermined(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """``docs`` without the documents whose language cannot be determined."""
-    rejected = identify(docs, network).filter(F.col("lang_pred") == UNDETERMINED).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return docs.filter(label(F.col("text"), network)["lang_pred"] != UNDETERMINED)
