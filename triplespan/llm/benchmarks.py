@@ -97,7 +97,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         return F.struct(p["start"].alias("start"), p["n"].alias("n"), F.slice("tokens", p["start"] + 1, p["n"]).alias("tokens"))
 
     windows = (
-        texts.join(places, "doc")
+        texts.join(places.hint("merge"), "doc")
         .select("doc_id", "places", words(F.col("text")).alias("tokens"))
         .select("doc_id", F.explode(F.transform("places", content)).alias("w"))
         .select("doc_id", "w.start", "w.n", _shingles(F.col("w.tokens")).alias("window"))
@@ -122,4 +122,4 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
     found = staged(find_items(docs, items).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(found.hint("merge"), "doc_id", "left_anti").select(*docs.columns)

@@ -67,7 +67,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         "repeated",
     )
     lines = F.split("text", "\n", -1)
-    # Texts and positions grow together, so they meet in the same join at every size.
+    # Texts and positions grow together: the same join at every size keeps needs in proportion.
     joined = keyed.alias("d").join(
         repeated.hint("merge").alias("r"),
         F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("d.version") == F.col("r.version")),

@@ -126,4 +126,4 @@ def mix(
 def keep_mixture(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, float]], share: float) -> DataFrame:
     """``docs`` that a mixture of one epoch uses."""
     used = mix(docs, domain, weights, share, epochs=1).filter("epochs > 0").select("doc_id").distinct()
-    return docs.join(used, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(used.hint("merge"), "doc_id", "left_semi").select(*docs.columns)

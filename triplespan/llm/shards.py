@@ -179,4 +179,4 @@ def add_shard(docs: DataFrame, shards: int = 24) -> DataFrame:
     kept = [c for c in docs.columns if c != "shard"]
     where = shard_documents(docs, shards).select("doc_id", "text_hash", "shard").distinct().alias("w")
     same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("w.text_hash"))
-    return docs.alias("d").join(where, same).select(*[f"d.`{c}`" for c in kept], "w.shard")
+    return docs.alias("d").join(where.hint("merge"), same).select(*[f"d.`{c}`" for c in kept], "w.shard")

@@ -129,4 +129,4 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3) -> DataFrame:
     Rows without an id cannot be named as a duplicate and stay.
     """
     copies = near_copies(docs.filter("doc_id is not null"), shingle).filter("doc_id != component_id").select("doc_id")
-    return docs.join(staged(copies.distinct(), "copies"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(staged(copies.distinct(), "copies").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
