@@ -96,9 +96,9 @@ def pair_counts(texts: DataFrame, units: Units) -> np.ndarray:
         met = np.flatnonzero(counts)
         yield pd.DataFrame({"pair": met, "n": counts[met]})
 
-    summed = texts.select("text").mapInPandas(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    summed = texts.select("text").mapInPandas(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size * size)
-    counts[summed["pair"].to_numpy(dtype=np.int64)] = summed["n"].to_numpy(dtype=np.float64)
+    counts[summed["pair"].to_numpy()] = summed["n"].to_numpy()
     return counts.reshape(size, size)
 
 
