@@ -193,8 +193,9 @@ def _gram_counts(sample: DataFrame) -> list[list[Counter]]:
         .agg(F.sum("n").alias("n"))
     )
     counts = [[Counter(), Counter()] for _ in range(PARTS)]
-    for part, toxic, gram, n in summed.toPandas().itertuples(index=False):
-        counts[part][toxic][gram] = n
+    for batch in summed.toArrow().to_batches():
+        for part, toxic, gram, n in zip(*(column.to_pylist() for column in batch.columns)):
+            counts[part][toxic][gram] = n
     return counts
 
 
