@@ -15,9 +15,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents of two of three folds."""
     docs = documents(spark, tables_dir)
     held_out = fold(3) == 1
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    labelled = docs.filter(~held_out).select("doc_id", "text").join(labels, "doc_id")
-    scores = toxicity.score_toxicity(docs, labelled)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(~held_out)
+    scores = toxicity.score_toxicity(docs, labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -199,24 +199,26 @@ def _gram_counts(sample: DataFrame) -> list[list[Counter]]:
     return counts
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document of ``docs``: doc_id, score (0 to 1), predicted (1 from a score of 0.7).
 
-    ``labelled`` (text, toxic 0 or 1) holds the documents to learn from; at most about
+    ``labels`` (doc_id, toxic 0 or 1) names the documents to learn from; at most about
     ``SAMPLE`` of each class are used.  The scale of the score is set on documents of the
-    sample that were compared by models of its other parts.  Rows with a null label or text
-    teach nothing.  Texts without a letter get the score of an undecided comparison.  Without
+    sample that were compared by models of its other parts.  Null labels and null texts teach
+    nothing.  Texts without a letter get the score of an undecided comparison.  Without
     labelled documents of both classes every score is 0.
     """
-    usable = labelled.filter("toxic in (0, 1) and text is not null").select(F.col("toxic").cast("int"), "text")
+    usable = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int")).distinct()
     sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     chosen = F.lit(False)
     for toxic, rows in sizes.items():
-        chosen = chosen | ((F.col("toxic") == toxic) & in_bounded_sample(F.col("text"), rows, SAMPLE))
+        chosen = chosen | ((F.col("toxic") == toxic) & in_bounded_sample(F.col("doc_id"), rows, SAMPLE))
     part = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(PARTS)).cast("int").alias("part")
-    sample = staged(usable.filter(chosen).select("*", part), "toxicity")
+    # The ids of the sample are few by its bound, so the texts need no shuffle to meet them.
+    of_sample = docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(usable.filter(chosen)), "doc_id")
+    sample = staged(of_sample.select("toxic", "text", part), "toxicity")
     counts = _gram_counts(sample)
 
     def ratios(left_out: int | None) -> tuple[dict[str, float], dict[str, float]]:
