@@ -109,7 +109,8 @@ def mix(
     # Place of a document in the order of the epoch that is used in part.
     place = F.shiftrightunsigned(F.xxhash64("doc_id", "version", F.lit(seed), "whole"), 11) * F.lit(2.0**-53)
     placed = sized.join(planned, list(LEVELS), "left").withColumn("place", place)
-    placed = placed.withColumn("part", F.floor(F.col("place") * F.col("parts")))
+    # Dealt out anew by the parts, as a source can hold a large share of all documents.
+    placed = placed.withColumn("part", F.floor(F.col("place") * F.col("parts"))).repartition(*LEVELS, "part")
     part_sums = placed.groupBy(*LEVELS, "part").agg(F.sum("tokens").alias("n"))
     earlier = Window.partitionBy(*LEVELS).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = part_sums.select(*LEVELS, "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
