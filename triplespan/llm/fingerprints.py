@@ -5,9 +5,6 @@ hash of a word alone, two gamma variates and a uniform one; they turn the word's
 level and a priority, and the word of the smallest priority with its level is the sample.
 Two documents have equal samples with the probability of their generalised Jaccard
 similarity: the summed smaller over the summed larger weights.
-
-The words are dealt into strata by their hash, and each stratum is sampled on its own, so a
-word takes part in a quarter of the samples instead of all.
 """
 
 from __future__ import annotations
@@ -17,14 +14,13 @@ from pyspark.sql import functions as F
 
 from triplespan.llm.common import staged
 
-STRATA = 4
-SAMPLES = 12
+SAMPLES = 24
 _FIRST = -(2**63)
 
 
 def _samples() -> list[Column]:
-    """For each sample of a stratum the smallest priority (upper bits) and, in the lower 16 bits,
-    the word and level it belongs to.
+    """For each sample the smallest priority (upper bits) and, in the lower 16 bits, the word and
+    level it belongs to.
 
     Reads the columns ``term`` (hash of a word) and ``weight`` (logarithm of its count)."""
     out = []
@@ -47,7 +43,7 @@ def _samples() -> list[Column]:
 
 
 def signatures(texts: DataFrame, *keys: str) -> DataFrame:
-    """``keys``, ``stratum`` and ``samples`` (numbers of 16 bits), for each stratum of a text that has words.
+    """``keys`` and the column ``samples``, an array of ``SAMPLES`` numbers of 16 bits, of each text.
 
     Words are lower-case runs of other characters than white space.  A text without words has
     one empty word.  Rows with equal keys count as one text.
@@ -58,28 +54,19 @@ def signatures(texts: DataFrame, *keys: str) -> DataFrame:
         .groupBy(*keys, "term")
         .agg(F.log(F.count(F.lit(1)).cast("double")).alias("weight"))
     )
-    stratum = F.shiftrightunsigned("term", 62).cast("int")
-    sampled = terms.groupBy(*keys, stratum.alias("stratum")).agg(*_samples())
+    sampled = terms.groupBy(*keys).agg(*_samples())
     parts = [F.col(f"s{k}").bitwiseAND(F.lit(0xFFFF)).cast("int") for k in range(SAMPLES)]
-    return sampled.select(*keys, "stratum", F.array(*parts).alias("samples"))
-
-
-def whole_signature(condition: Column) -> Column:
-    """Aggregate: the samples of all strata of the rows that meet ``condition``, null where a stratum has no word."""
-    empty = F.array(*[F.lit(None).cast("int")] * SAMPLES)
-    strata = [F.max(F.when(condition & (F.col("stratum") == k), F.col("samples"))) for k in range(STRATA)]
-    return F.concat(*[F.coalesce(s, empty) for s in strata])
+    return sampled.select(*keys, F.array(*parts).alias("samples"))
 
 
-def as_text(signature: Column) -> Column:
-    """A signature as four hexadecimal digits per sample, ``----`` for those of strata without words."""
-    return F.array_join(F.transform(signature, lambda s: F.lower(F.lpad(F.hex(s), 4, "0"))), "", "----")
+def as_text(samples: Column) -> Column:
+    """A fingerprint as four hexadecimal digits per sample."""
+    return F.array_join(F.transform(samples, lambda s: F.lower(F.lpad(F.hex(s), 4, "0"))), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal samples among the strata with words: the estimated similarity of two documents."""
-    equal = F.zip_with(a, b, lambda x, y: F.when(x.isNotNull() | y.isNotNull(), x.eqNullSafe(y)))
-    return F.size(F.filter(equal, lambda e: e)) / F.size(F.filter(equal, lambda e: e.isNotNull())).cast("double")
+    """Share of equal samples: the estimated similarity of two documents."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.lit(float(SAMPLES))
 
 
 def next_ids(ids: DataFrame) -> DataFrame:
@@ -128,7 +115,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     both = F.array(*[F.struct(F.lit(e).alias("is_edited"), F.col(c).alias("text")) for e, c in ((False, "text"), (True, "edited"))])
     sampled = signatures(edited.select("id", F.explode(both).alias("t")).select("id", "t.*"), "id", "is_edited")
     paired = sampled.groupBy("id").agg(
-        whole_signature(~F.col("is_edited")).alias("own"), whole_signature(F.col("is_edited")).alias("other")
+        F.max(F.when(~F.col("is_edited"), F.col("samples"))).alias("own"),
+        F.max(F.when(F.col("is_edited"), F.col("samples"))).alias("other"),
     )
     described = edited.select(
         "id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")

@@ -126,7 +126,8 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
             table[old] -= row
             table[:, old] -= column
             table[old, old] -= own
-            sums = table.sum(axis=1), table.sum(axis=0)
+            # Tokens that follow and precede the other members of each class, whichever class the unit is in.
+            sums = table.sum(axis=1) + column, table.sum(axis=0) + row
             # Change of the likelihood for each class that the unit may join.
             gain = (xlogx(table + row) - xlogx(table)).sum(axis=1) + (xlogx(table.T + column) - xlogx(table.T)).sum(axis=1)
             corner = table.diagonal()
