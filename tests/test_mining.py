@@ -6,7 +6,9 @@ import collections
 import itertools
 import math
 
+from triplespan.functions.contexts import context_tokens
 from triplespan.operators import mining as MI
+from triplespan.operators.stats import distinct_terms
 from triplespan.plans import jobs
 
 COLS = "leftcsv string, entity string, rightcsv string, relation string, subject string"
@@ -125,3 +127,12 @@ def test_custom_itemsets_on_table_match_brute_force(spark, sf001):
         assert f == sum(1 for t in transactions if set(items) <= t) and f >= need
     singles = collections.Counter(i for t in transactions for i in t)
     assert {(i,) for i, c in singles.items() if c >= need} == {k for k in got if len(k) == 1}
+
+
+def test_distinct_terms_and_trailing_blanks(spark):
+    rows = spark.createDataFrame(
+        [("r", "a b \n", "x"), ("r", "a  ", None), ("q", None, "y y")], "relation string, l string, r string"
+    ).select("relation", context_tokens("l").alias("left"), context_tokens("r").alias("right"))
+    assert rows.first()["left"] == ["a", "b", "\n"]
+    found = {r.relation: (r.left_terms, r.right_terms) for r in distinct_terms(rows).collect()}
+    assert found == {"r": (3, 1), "q": (0, 1)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from triplespan.plans import jobs
 from triplespan.sources.ntriples import classify_lines, dump_quality_report, parse_triples, reject_lines
 
 A = "<http://kb.invalid/ontology/abstract>"
@@ -77,3 +78,16 @@ def test_read_dump_text(spark, scratch):
     assert df.count() == len(LINES)
     assert df.select("line_id").distinct().count() == len(LINES)
     assert parse_triples(df).count() == 7
+
+
+def test_escapes_decode_or_go_to_the_quarantine(spark, scratch):
+    # Statements made up for the test: good and broken character escapes, a stray line end.
+    head = "<http://x/s> <http://x/p> "
+    good = {'"a \\U0001F600"': "a \U0001f600", '"\\uD83D\\uDE00!"': "\U0001f600!", '"\\\\uD83D"': "\\uD83D", '"\\u00e9"': "é"}
+    bad = ['"\\uD83D"', '"\\uDE00\\uD83D"', '"\\U00110000"', '"\\U0000D83D"', '"\\u12"']
+    rows = [f"{head}{t} ." for t in [*good, *bad]] + [f'{head}"x" .\r', "# comment", ""]
+    lines = spark.createDataFrame(list(enumerate(rows)), "line_id long, line string")
+    out = jobs.load_dump(spark, lines, f"{scratch}/load")
+    assert {r.obj for r in out["triples"].collect()} == set(good.values())
+    assert {r.line_id for r in out["rejects"].collect()} == {4, 5, 6, 7, 8, 9}
+    assert out["counts"].first().asDict() == {"parsed": 4, "skipped": 2, "rejected": 6}

@@ -19,10 +19,11 @@ def context_tokens(c: str | Column) -> Column:
     character separates.
     """
     col = _col(c)
-    parts = F.split(F.regexp_replace(col, " +$", ""), " ", -1)
+    trimmed = F.rtrim(col)
+    parts = F.split(trimmed, " ", -1)
     return (
         F.when(col.isNull(), F.array().cast("array<string>"))
-        .when((col != "") & (F.regexp_replace(col, " +$", "") == ""), F.array().cast("array<string>"))
+        .when((col != "") & (trimmed == ""), F.array().cast("array<string>"))
         .otherwise(parts)
     )
 
@@ -35,4 +36,4 @@ def token_set(c: str | Column) -> Column:
 def normalise_entity(c: str | Column) -> Column:
     """Trim white space, collapse inner white-space runs to one blank, lower-case."""
     col = _col(c)
-    return F.lower(F.regexp_replace(F.regexp_replace(col, r"^\s+|\s+$", ""), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(col, r"(?U)\s+", " ")))

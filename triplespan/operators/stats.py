@@ -66,34 +66,21 @@ def entity_type_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_terms(tokens: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """Per relation, estimated distinct left and right tokens.
-
-    A HyperLogLog++ sketch per relation gives the estimate; relations whose estimate is
-    small get their exact count instead, computed from distinct (relation, term) pairs of
-    those relations only.
-    """
-
-    def side(col: str, name: str) -> DataFrame:
-        terms = tokens.select("relation", F.explode(col).alias("term"))
-        est = terms.groupBy("relation").agg(F.approx_count_distinct("term", rsd).alias("est"))
-        small = est.filter(F.col("est") < exact_below).select("relation")
-        exact = (
-            terms.join(small, "relation", "left_semi")
-            .distinct()
-            .groupBy("relation")
-            .agg(F.count(F.lit(1)).alias("exact"))
-        )
-        return est.join(exact, "relation", "left").select(
-            "relation", F.coalesce("exact", "est").cast("bigint").alias(name)
-        )
+def distinct_terms(tokens: DataFrame) -> DataFrame:
+    """Per relation, the number of distinct left and of distinct right tokens.
 
-    rels = tokens.select("relation").distinct()
-    out = rels.join(side("left", "left_terms"), "relation", "left").join(side("right", "right_terms"), "relation", "left")
-    return out.select(
-        "relation",
-        F.coalesce("left_terms", F.lit(0)).cast("bigint").alias("left_terms"),
-        F.coalesce("right_terms", F.lit(0)).cast("bigint").alias("right_terms"),
+    Terms are reduced to distinct (relation, side, term) before they are counted, so a
+    frequent relation is spread over its terms."""
+    sides = F.array(
+        *[F.struct(F.lit(s).alias("side"), F.coalesce(s, F.array().cast("array<string>")).alias("terms")) for s in ("left", "right")]
+    )
+    terms = (
+        tokens.select("relation", F.explode(sides).alias("s"))
+        .select("relation", "s.side", F.explode_outer("s.terms").alias("term"))
+        .distinct()
+    )
+    return terms.groupBy("relation").agg(
+        *[F.count(F.when(F.col("side") == s, F.col("term"))).cast("bigint").alias(f"{s}_terms") for s in ("left", "right")]
     )
 
 

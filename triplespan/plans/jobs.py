@@ -67,15 +67,15 @@ def load_dump(spark: SparkSession, source: DataFrame, out: str) -> dict[str, Dat
     c.filter(F.col("status") == "rejected").select("line_id", "line").write.mode("errorifexists").parquet(
         f"{out}/rejects"
     )
-    counts = c.agg(
+    c.agg(
         F.count(F.when(F.col("status") == "parsed", 1)).alias("parsed"),
         F.count(F.when(F.col("status").isin("empty", "comment"), 1)).alias("skipped"),
         F.count(F.when(F.col("status") == "rejected", 1)).alias("rejected"),
-    )
+    ).write.mode("errorifexists").parquet(f"{out}/counts")
     return {
         "triples": spark.read.parquet(f"{out}/triples"),
         "rejects": spark.read.parquet(f"{out}/rejects"),
-        "counts": counts,
+        "counts": spark.read.parquet(f"{out}/counts"),
     }
 
 
@@ -462,7 +462,7 @@ def distinct_context_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_context_terms(spark: SparkSession, base: str) -> DataFrame:
-    return S.approx_distinct_terms(MI.with_tokens(contexts(spark, base)))
+    return S.distinct_terms(MI.with_tokens(contexts(spark, base)))
 
 
 def approx_context_length_quantiles(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,13 @@ from triplespan.vocab import TRIPLE_COLUMNS
 
 _IRI = r"<([^<>\"\s]*)>"
 _BNODE = r"(_:\S+?)"
-_LITERAL = r"\"([^\"\\]*+(?:\\.[^\"\\]*+)*+)\"(?:@([A-Za-z]+(?:-[A-Za-z0-9]+)*)|\^\^<([^<>\"\s]*)>)?"
+# Escapes that stand for a character: a backslash with another letter, a code unit that is no
+# surrogate, a pair of surrogates, or a code point up to 10FFFF that is no surrogate.
+_ESCAPE = (
+    r"\\(?:[^uU]|u(?![dD][89a-fA-F])[0-9A-Fa-f]{4}|u[dD][89abAB][0-9A-Fa-f]{2}\\u[dD][c-fC-F][0-9A-Fa-f]{2}"
+    r"|U(?:0000(?![dD][89a-fA-F])|000[1-9A-Fa-f]|0010)[0-9A-Fa-f]{4})"
+)
+_LITERAL = r"\"([^\"\\]*+(?:" + _ESCAPE + r"[^\"\\]*+)*+)\"(?:@([A-Za-z]+(?:-[A-Za-z0-9]+)*)|\^\^<([^<>\"\s]*)>)?"
 
 # One N-Triples statement: subject, predicate, object, final dot.  The literal body is
 # written as an unrolled loop with possessive quantifiers, so matching a literal of many
@@ -23,7 +29,7 @@ _LITERAL = r"\"([^\"\\]*+(?:\\.[^\"\\]*+)*+)\"(?:@([A-Za-z]+(?:-[A-Za-z0-9]+)*)|
 # 6 literal body (still escaped), 7 language tag, 8 datatype IRI.
 STATEMENT_REGEX = (
     r"^(?:" + _IRI + r"|(_:\S+))[ \t]+" + _IRI + r"[ \t]+"
-    r"(?:" + _IRI + r"|" + _BNODE + r"|" + _LITERAL + r")[ \t]*\.$"
+    r"(?:" + _IRI + r"|" + _BNODE + r"|" + _LITERAL + r")[ \t]*\.\z"
 )
 
 # Pieces of an escaped literal body: runs of \uXXXX escapes, \UXXXXXXXX, other escapes,
@@ -61,7 +67,7 @@ def unescape_literal(body: Column) -> Column:
             F.decode(F.unhex(F.regexp_replace(p, r"\\u", "")), "UTF-16BE"),
         ).when(
             p.startswith("\\U"),
-            F.decode(F.unhex(F.substring(p, 3, 8)), "UTF-32BE"),
+            F.decode(F.unhex(F.substring(p, 3, 8)), "UTF-32"),
         )
         for esc, char in _ESCAPES.items():
             expr = expr.when(p == esc, F.lit(char))
