@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Any white space character, no-break and other special blanks included.
+SPACE = r"\p{IsWhite_Space}"
+
 # A token is, at each point: a number with inner separators (3,000 or 2.5); else a run of
 # letters, digits, underscore, '#', apostrophe or hyphen; else one other non-blank character.
-TOKEN_REGEX = r"\p{N}+(?:[.,]\p{N}+)+|[\p{L}\p{N}_#'-]+|[^\s\p{L}\p{N}_#'-]"
+TOKEN_REGEX = rf"\p{{N}}+(?:[.,]\p{{N}}+)+|[\p{{L}}\p{{N}}_#'-]+|[^{SPACE}\p{{L}}\p{{N}}_#'-]"
 
 # A sentence is a maximal run of characters other than . ! ? and line breaks, with the run
 # of . ! ? right after it.
@@ -32,7 +35,7 @@ def _col(c: str | Column) -> Column:
 
 def trim_space(c: str | Column) -> Column:
     """Remove white space (blanks, tabs, line breaks) at both ends."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), rf"^{SPACE}+|{SPACE}+$", "")
 
 
 def tokens(c: str | Column) -> Column:
@@ -43,7 +46,7 @@ def tokens(c: str | Column) -> Column:
 def sentences(c: str | Column) -> Column:
     """Split a text into trimmed, non-empty sentences (array<string>, text order)."""
     raw = F.regexp_extract_all(_col(c), F.lit(SENTENCE_REGEX), 0)
-    trimmed = F.transform(raw, lambda s: F.regexp_replace(s, r"^\s+|\s+$", ""))
+    trimmed = F.transform(raw, trim_space)
     return F.filter(trimmed, lambda s: s != "")
 
 
