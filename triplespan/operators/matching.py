@@ -156,14 +156,21 @@ def match_candidates(sents: DataFrame, gaz: DataFrame, max_window: int = MAX_WIN
     and the hits, a small share of the windows, get their subject and sentence number back
     by a join with the sentence index.  ``stage(name, df)``, when given, materialises the
     window hits so the windows are generated once for both the direct and the long-name
-    branch."""
+    branch.
+
+    Names longer than ``max_window`` tokens meet the windows by their distinct beginnings and
+    lengths, then the names themselves by their full text, so many names with one beginning
+    ("List of cities in ...") cost one row per length and mention, not one per name."""
     keys = _scope(sents)
     compact = "sid" in sents.columns
     sentence_key = ["sid"] if compact else ["subj", "sent_id"]
-    jkey = F.when(F.col("n") <= max_window, F.col("key")).otherwise(
-        F.lower(F.array_join(F.slice("pattern", 1, max_window), " "))
+    long_names = gaz.filter(F.col("n") > max_window)
+    beginning = F.lower(F.array_join(F.slice("pattern", 1, max_window), " "))
+    lookup = (
+        gaz.filter(F.col("n") <= max_window)
+        .select(*keys, F.col("key").alias("wkey"), "n", *NODE_COLUMNS)
+        .unionByName(long_names.select(*keys, beginning.alias("wkey"), "n").distinct(), allowMissingColumns=True)
     )
-    lookup = gaz.select(*keys, jkey.alias("wkey"), "key", "n", *NODE_COLUMNS)
     hits = _windows(sents, max_window, sentence_key).join(lookup, [*keys, "wkey"], "inner").drop("wkey")
     if compact:
         index = sents.select("sid", "subj", "sent_id")
@@ -171,13 +178,12 @@ def match_candidates(sents: DataFrame, gaz: DataFrame, max_window: int = MAX_WIN
     if stage is not None:
         hits = stage("window_hits", hits)
     direct = hits.filter(F.col("n") <= max_window)
-    long_hits = hits.filter(F.col("n") > max_window)
+    long_hits = hits.filter(F.col("n") > max_window).drop(*NODE_COLUMNS)
     checked = (
         long_hits.join(sents.select(*keys, "subj", "sent_id", "tokens"), [*keys, "subj", "sent_id"], "inner")
         .filter(F.col("st") + F.col("n") - 1 <= F.size("tokens"))
-        .filter(
-            F.lower(F.array_join(F.slice("tokens", F.col("st"), F.col("n")), " ")) == F.col("key")
-        )
+        .withColumn("key", F.lower(F.array_join(F.slice("tokens", F.col("st"), F.col("n")), " ")))
+        .join(long_names.select(*keys, "key", "n", *NODE_COLUMNS), [*keys, "key", "n"], "inner")
     )
     cols = [*keys, "subj", "sent_id", "st", (F.col("st") + F.col("n") - 1).alias("en"), *NODE_COLUMNS]
     return direct.select(*cols).unionByName(checked.select(*cols))
