@@ -6,6 +6,9 @@
 TABLES_DIR holds ``abstract_lines.parquet``, ``kg_triples.parquet`` and
 ``context_rows.parquet``.  Intermediate stages go under the session's checkpoint folder
 (``spark.checkpoint.dir``), which on a cluster must name a shared file system.
+
+Every run writes a new version inside OUT_DIR and prints its path; a run replaces the one
+before it for readers that ask ``triplespan.sources.versions.current``.
 """
 
 from __future__ import annotations
@@ -44,13 +47,18 @@ def main(argv: list[str] | None = None) -> int:
 
     from triplespan.session import build_session
     from triplespan.sources.tsv import write_tsv
+    from triplespan.sources.versions import publish
 
     spark = build_session(app=f"triplespan-{args.job}")
     df = getattr(jobs, args.job)(spark, args.tables)
-    if args.format == "tsv":
-        write_tsv(df, args.out)
-    else:
-        getattr(df.write.mode("errorifexists"), args.format)(args.out)
+
+    def write(path: str) -> None:
+        if args.format == "tsv":
+            write_tsv(df, path)
+        else:
+            getattr(df.write, args.format)(path)
+
+    print(publish(spark, args.out, write))
     spark.stop()
     return 0
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplespan.operators import graph as G
@@ -61,6 +61,29 @@ class RelationPlan:
         df.write.mode("errorifexists").parquet(path)
         return df.sparkSession.read.parquet(path)
 
+    # ---- texts -------------------------------------------------------------------------
+    def _is_text(self) -> Column:
+        """True for statements that hold an article text."""
+        return F.coalesce((F.col("pred") == self.vocab.abstract) & (F.col("obj_kind") == "literal"), F.lit(False))
+
+    def _without_texts(self, triples: DataFrame) -> DataFrame:
+        """``triples`` with empty article texts.  The graph stages only need to know that a
+        subject has one, so the texts stay out of their shuffles and files."""
+        return triples.withColumn("obj", F.when(self._is_text(), F.lit("")).otherwise(F.col("obj")))
+
+    @cached_property
+    def texts(self) -> DataFrame:
+        """The subjects' statements that hold article texts, with ``scope``."""
+        if self.dump is not None:
+            return self.dump.filter(self._is_text()).select(F.lit("").alias("scope"), *TRIPLE_COLUMNS)
+        return self.store.filter(self._is_text()).join(self.subjects, "subj").select("scope", *TRIPLE_COLUMNS)
+
+    def with_texts(self, rows: DataFrame) -> DataFrame:
+        """Rows of a graph stage with their article texts put back."""
+        holders = rows.filter(self._is_text()).select("scope", "subj").distinct()
+        texts = self.texts.join(holders, ["scope", "subj"], "left_semi")
+        return rows.filter(~self._is_text()).unionByName(texts)
+
     # ---- graph -------------------------------------------------------------------------
     @cached_property
     def subjects(self) -> DataFrame:
@@ -74,12 +97,13 @@ class RelationPlan:
     @cached_property
     def merged(self) -> DataFrame:
         """Graph of the subjects: stored statements, dump abstracts replacing stored ones.
+        Article texts are left empty, here and in the stages built on it (see ``with_texts``).
 
         Written once: the graph stage reads it twice (its statements and the objects whose
         labels are fetched), and recomputing it would scan and join the store again."""
-        described = G.describe_subjects(self.store, self.subjects)
+        described = G.describe_subjects(self._without_texts(self.store), self.subjects)
         if self.dump is not None:
-            dump = self.dump.select(*TRIPLE_COLUMNS).withColumn("scope", F.lit(""))
+            dump = self._without_texts(self.dump.select(*TRIPLE_COLUMNS)).withColumn("scope", F.lit(""))
             described = G.merge_graphs(described, dump, self.vocab)
         return self._stage("merged", described)
 
@@ -105,7 +129,7 @@ class RelationPlan:
 
     @cached_property
     def abstracts(self) -> DataFrame:
-        return G.pick_abstract(self.pruned, self.vocab)
+        return G.pick_abstract(self.with_texts(self.pruned.filter(F.col("pred") == self.vocab.abstract)), self.vocab)
 
     @cached_property
     def articles(self) -> DataFrame:
@@ -120,8 +144,15 @@ class RelationPlan:
         lab = self.labels.join(
             self.articles.select("scope", F.col("subj").alias("node")), ["scope", "node"], "left_semi"
         )
-        picks = G.picked_rows(lab, self.articles, self.vocab)
-        return self._stage("subject_rows", G.subject_rows(self.pruned, self.articles, picks))
+        picks = G.picked_rows(lab, self.articles, self.vocab).filter(~self._is_text())
+        rows = G.subject_rows(self.pruned.filter(~self._is_text()), self.articles, picks)
+
+        def identity(text: str) -> Column:
+            return F.struct(F.sha2(text, 256).alias("digest"), "lang", "datatype", "obj_kind")
+
+        picked = self.articles.select("scope", "subj", identity("text").alias("picked"))
+        other_texts = self.texts.join(picked, ["scope", "subj"]).filter(~identity("obj").eqNullSafe(F.col("picked")))
+        return self._stage("subject_rows", rows.unionByName(other_texts.drop("picked")))
 
     @cached_property
     def meaningful(self) -> DataFrame:

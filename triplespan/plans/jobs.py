@@ -23,6 +23,7 @@ from triplespan.sources.layout import spread
 from triplespan.sources.store import write_store
 from triplespan.streaming import jobs as ST
 from triplespan.sources.tsv import read_partitioned_relation_tsv, read_relation_tsv, write_tsv
+from triplespan.sources.versions import current, publish
 from triplespan.vocab import DEFAULT, DEFAULT_NODE, PAGE_SIZE, RELATION_COLUMNS, TRIPLE_COLUMNS
 
 
@@ -57,7 +58,8 @@ def load_dump(spark: SparkSession, source: DataFrame, out: str) -> dict[str, Dat
     """Load job: parse the dump lines, write the statements and the quarantine as Parquet
     under ``out``, and return them with a one-row count of parsed, skipped and rejected
     lines.  Lines are classified once; both tables are written from that one pass."""
-    classified = NT.classify_lines(source)
+    # Only rejected lines are kept as they came; the others are there as statements.
+    classified = NT.classify_lines(source).withColumn("line", F.when(F.col("status") == "rejected", F.col("line")))
     written = f"{out}/classified"
     classified.write.mode("errorifexists").parquet(written)
     c = spark.read.parquet(written)
@@ -129,7 +131,8 @@ def inverse_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_graphs(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).merged.select(*TRIPLE_COLUMNS)
+    p = _plan(spark, base)
+    return p.with_texts(p.merged).select(*TRIPLE_COLUMNS).distinct()
 
 
 def object_labels(spark: SparkSession, base: str) -> DataFrame:
@@ -152,7 +155,8 @@ def object_labels_types(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prune_unlabelled(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).pruned.select(*TRIPLE_COLUMNS)
+    p = _plan(spark, base)
+    return p.with_texts(p.pruned).select(*TRIPLE_COLUMNS).distinct()
 
 
 def unlabelled_nodes(spark: SparkSession, base: str) -> DataFrame:
@@ -192,12 +196,12 @@ def relation_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_abstract_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the dump's abstracts into the store and write the merged store as a new table
-    version; the returned frame reads that version."""
+    """Merge the dump's abstracts into the store and publish the merged store as the current
+    version of its folder; the returned frame reads that version."""
     out = run_folder(spark, "store_abstract_upsert")
     merged = G.store_abstract_upsert(store(spark, base), dump(spark, base))
-    merged.write.mode("errorifexists").parquet(f"{out}/store")
-    return spark.read.parquet(f"{out}/store")
+    publish(spark, out, merged.write.parquet)
+    return spark.read.parquet(current(spark, out))
 
 
 # ---- dictionary and matching stages ------------------------------------------------------
@@ -377,10 +381,19 @@ def assoc_rules_custom(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mine_contexts(spark: SparkSession, base: str) -> DataFrame:
-    """Mining run: token sets of both sides, frequent itemsets at support 0.3 and rules at
-    confidence 0.8 per side, all written under one run folder; returns the itemsets."""
-    out = run_folder(spark, "mine_contexts")
-    sets = MI.with_sets(contexts(spark, base))
+    """Mining run over the relation contexts as tab-separated files (see ``mine_export``)."""
+    exported = f"{run_folder(spark, 'mine_contexts')}/contexts"
+    write_tsv(contexts(spark, base).select(*RELATION_COLUMNS), exported)
+    return mine_export(spark, exported)
+
+
+def mine_export(spark: SparkSession, base: str) -> DataFrame:
+    """Mine the tab-separated relation files in the folder ``base``, as extraction writes them.
+
+    Token sets of both sides, frequent itemsets at support 0.3 and rules at confidence 0.8
+    per side are written under one run folder; returns the itemsets."""
+    out = run_folder(spark, "mine_export")
+    sets = MI.with_sets(spread(read_relation_tsv(spark, base)))
     sets.write.mode("errorifexists").parquet(f"{out}/sets")
     sets = spark.read.parquet(f"{out}/sets")
     itemsets = None
