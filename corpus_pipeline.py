@@ -7,6 +7,7 @@ next one reads it, so a lost executor never costs more than the stage at work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triplespan.llm import benchmarks, language, mixing, shards, simhash
 from triplespan.llm.common import documents, staged
@@ -31,7 +32,7 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep half of all words, mixed by target weights; each document is used once at most,
     as repetitions would undo the removal of copies."""
-    return mixing.keep_mixture(docs, LENGTH_DOMAIN, TARGET_WEIGHTS, share=0.5)
+    return mixing.keep_mixture(docs, F.expr(LENGTH_DOMAIN), TARGET_WEIGHTS, share=0.5)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

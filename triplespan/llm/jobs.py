@@ -69,13 +69,13 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Long texts are a domain of their own: they teach the use of long contexts.
-LENGTH_DOMAIN = F.expr("case when length(text) >= 8000 then 'long' else 'short' end")
+LENGTH_DOMAIN = "case when length(text) >= 8000 then 'long' else 'short' end"
 TARGET_WEIGHTS = {"domain": {"long": 0.4, "short": 0.6}, "lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document is used in a mixture of half of all words, in up to four epochs."""
-    return mixing.mix(documents(spark, tables_dir), LENGTH_DOMAIN, TARGET_WEIGHTS, share=0.5, epochs=4)
+    return mixing.mix(documents(spark, tables_dir), F.expr(LENGTH_DOMAIN), TARGET_WEIGHTS, share=0.5, epochs=4)
 
 
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
