@@ -10,8 +10,11 @@ import pandas as pd
 from triplespan.operators import stats as S
 from triplespan.operators.mining import term_counts, with_tokens
 from triplespan.plans import jobs
+from triplespan.plans.extraction import RelationPlan
+from triplespan.sources.ntriples import parse_triples
 from triplespan.sources.tsv import read_partitioned_relation_tsv, read_relation_tsv, write_tsv
 from triplespan.streaming import jobs as ST
+from triplespan.vocab import DEFAULT, TRIPLE_COLUMNS
 
 COLS = "leftcsv string, entity string, rightcsv string, relation string, subject string"
 
@@ -109,3 +112,29 @@ def test_relation_stream_equals_subject_scope(spark, sf001, scratch):
     got = ST.extract_relations_stream(spark, src, jobs.store(spark, sf001), out, max_files=1)
     want = jobs.extract_relations_subject_scope(spark, sf001)
     assert _norm(got.collect()) == _norm(want.collect())
+
+
+def test_relation_stream_takes_up_late_labels(spark, scratch):
+    """A node gets its name after the text that mentions it; rows are made up for the test."""
+    a, b, c = (f"http://kb.invalid/resource/{x}" for x in "ABC")
+    store = spark.createDataFrame(
+        [
+            (a, DEFAULT.label, "Anna", "literal", "en", None),
+            (a, "http://kb.invalid/ontology/home", b, "iri", None, None),
+        ],
+        ", ".join(f"{x} string" for x in TRIPLE_COLUMNS),
+    )
+    lines = [
+        f'<{a}> <{DEFAULT.abstract}> "Anna lives in Bergen near Calw ."@en .',
+        f'<{b}> <{DEFAULT.label}> "Bergen"@en .',
+        f"<{a}> <http://kb.invalid/ontology/near> <{c}> .",
+        f'<{c}> <{DEFAULT.label}> "Calw"@en .',
+    ]
+    os.makedirs(f"{scratch}/src")
+    for i, line in enumerate(lines):
+        pd.DataFrame({"line_id": [i], "line": [line]}).to_parquet(f"{scratch}/src/part-{i}.parquet", index=False)
+        got = ST.extract_relations_stream(spark, f"{scratch}/src", store, f"{scratch}/out", max_files=1).collect()
+        dump = parse_triples(spark.read.parquet(f"{scratch}/src"))
+        want = RelationPlan(store, dump, "subject", workdir=f"{scratch}/batch-{i}").rows.collect()
+        assert _norm(got) == _norm(want)
+    assert sorted(r.entity for r in got) == ["Bergen", "Calw"]
