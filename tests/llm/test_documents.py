@@ -157,6 +157,25 @@ def test_exchange_clustering_and_probabilities(spark, odd_docs, no_docs):
     assert perplexity.score_texts(no_docs, no_docs).count() == 0
 
 
+def test_every_word_gets_its_class_by_exchange(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "CLASSES", 4)
+    monkeypatch.setattr(perplexity, "FREQUENT", 20)
+    rng = np.random.default_rng(5)
+    # Words of two kinds take turns; their endings tell nothing.
+    texts = [" ".join(f"{'pq'[k % 2]}{rng.zipf(1.3) % 400}end" for k in range(100)) for _ in range(300)]
+    words = sorted({w for t in texts for w in t.split()}, key=lambda w: (-sum(t.split().count(w) for t in texts[:50]), w))
+    table = spark.createDataFrame([(bytearray(t.encode()),) for t in texts], "text binary")
+    for common in (30, len(words)):
+        known = {w.encode(): i for i, w in enumerate(words[:common], 1)}
+        found = perplexity.cluster(perplexity.numbered(table, known), common)
+        classes = {r["word"]: r["class"] for r in found.others.collect()}
+        number = {w: int(perplexity.Numbers(known).sequence(w.encode())[1]) for w in words}
+        of = {w: classes[n] if n < 0 else int(found.member[n]) for w, n in number.items()}
+        kinds = [{of[w] for w in words if w[0] == kind} for kind in "pq"]
+        assert len(classes) == len(words) - common and not kinds[0] & kinds[1]
+        assert found.table.sum() == 300 * 101
+
+
 def test_toxicity_on_held_out_documents(spark, odd_docs, no_docs):
     rng = np.random.default_rng(2)
     common, rude = [f"{a}{b}" for a in ("ka", "lo", "mi", "tu") for b in ("ra", "se", "no", "pi")], ["zugh", "vexx", "zugho"]

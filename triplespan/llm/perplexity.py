@@ -2,11 +2,12 @@
 
 Exchange clustering assigns words to classes so that the class of a word predicts the class
 of the next one best.  A token's probability is that of its class after the previous class,
-times that of the word within its class.  Frequent words are clustered one by one, all others
-by their endings, so every word has a class while the table that is clustered, and that every
-task holds, stays bounded.
+times that of the word within its class.  The most frequent words are exchanged one by one.
+From there on sweeps over all training words move each word to the class under which it fits
+the classes around it best, as long as the likelihood rises.
 
-Counts of all training words stay distributed.  A document's rare words meet them in a join.
+Words, their counts and their classes stay distributed.  Tasks hold those of common words, a
+bounded number; all other words meet theirs in joins, with the same result.
 """
 
 from __future__ import annotations
@@ -17,17 +18,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplespan.llm.common import staged
 
 CLASSES = 40
-# Words and word endings that are clustered as units of their own.
+# Words that are exchanged one by one before all words are.
 FREQUENT = 1200
-ENDINGS = 700
-ENDING = 3
+# Words that every task knows by number.
+COMMON = 50_000
 SWEEPS = 4
 DISCOUNT = 0.75
 _KEPT = 400_000
@@ -38,31 +40,23 @@ def tokens_of(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-@dataclass
-class Units:
-    """Numbers of the clustered units: 0 ends a document, 1 is any other word; the rest are
-    frequent words and endings of ``ENDING`` bytes."""
-
-    words: dict[bytes, int]
-    endings: dict[bytes, int]
-
-    @property
-    def size(self) -> int:
-        return 2 + len(self.words) + len(self.endings)
+class Numbers:
+    """Numbers of words: 0 ends a document, common words have positive numbers, and any other
+    word has a negative one, made of its hash."""
 
-    def of(self, word: bytes) -> int:
-        unit = self.words.get(word)
-        return self.endings.get(word[-ENDING:], 1) if unit is None else unit
+    def __init__(self, common: dict[bytes, int]):
+        self.common = common
+        self.known: dict[bytes, int] = {}
 
-    def sequence(self, text: bytes | None, known: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
-        """The words of a text, and its units with an end before and after them."""
-        words = tokens_of(text)
+    def sequence(self, text: bytes | None) -> np.ndarray:
+        """The numbers of the words of a text, with an end before and after them."""
+        words, known = tokens_of(text), self.known
         if len(known) > _KEPT:
             known.clear()
         for w in set(words):
             if w not in known:
-                known[w] = self.of(w)
-        return words, np.array([0, *(known[w] for w in words), 0], dtype=np.int64)
+                known[w] = self.common.get(w) or -1 - (xxhash.xxh64_intdigest(w) >> 1)
+        return np.array([0, *(known[w] for w in words), 0], dtype=np.int64)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -81,25 +75,59 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def pair_counts(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit follows each other one in all texts; as large as the units squared."""
-    size = units.size
+def numbered(texts: DataFrame, common: dict[bytes, int]) -> DataFrame:
+    """The words of each text: ``common``, their numbers with -1 for words that are not common,
+    and ``others``, the numbers of those."""
+    shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(size * size, dtype=np.int64)
-        known: dict[bytes, int] = {}
+        numbers = Numbers(shared.value)
         for b in batches:
-            for text in b["text"]:
-                sequence = units.sequence(text, known)[1]
-                pair, n = np.unique(sequence[:-1] * size + sequence[1:], return_counts=True)
-                counts[pair] += n
+            found = [numbers.sequence(text) for text in b["text"]]
+            yield pd.DataFrame({"common": [np.maximum(x, -1).astype(np.int32) for x in found], "others": [x[x < 0] for x in found]})
+
+    return texts.select("text").mapInPandas(run, "common array<int>, others array<long>")
+
+
+def _summed(df: DataFrame, run, shape: tuple[int, ...]) -> np.ndarray:
+    """Sum of the arrays of this shape that ``run`` counts from the record batches of each task."""
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(int(np.prod(shape)), dtype=np.int64)
+        for b in batches:
+            run(b, counts)
         met = np.flatnonzero(counts)
-        yield pd.DataFrame({"pair": met, "n": counts[met]})
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(counts[met])], ["cell", "n"])
+
+    found = df.mapInArrow(cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(int(np.prod(shape)))
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return counts.reshape(shape)
 
-    summed = texts.select("text").mapInPandas(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(size * size)
-    counts[summed["pair"].to_numpy()] = summed["n"].to_numpy()
-    return counts.reshape(size, size)
+
+def _flat(b: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values of an array column, and the row of each."""
+    column = b.column(name)
+    lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(lengths)), lengths)
+
+
+def pair_counts(texts: DataFrame, *groups: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """How often words of each group precede words of each other one in ``numbered`` texts, for
+    each two groupings (of the first and of the second word) by number; -1 is the last group."""
+    shapes = [(int(a.max()) + 1, int(b.max()) + 1) for a, b in groups]
+    starts = np.cumsum([0, *(a * b for a, b in shapes)])
+    shared = texts.sparkSession.sparkContext.broadcast(groups)
+
+    def run(b: pa.RecordBatch, counts: np.ndarray) -> None:
+        words, row = _flat(b, "common")
+        inside = row[1:] == row[:-1]
+        first, second = words[:-1][inside], words[1:][inside]
+        for (of_first, of_second), (_, width), at, end in zip(shared.value, shapes, starts, starts[1:]):
+            counts[at:end] += np.bincount(of_first[first] * width + of_second[second], minlength=end - at)
+
+    cells = _summed(texts.select("common"), run, (int(starts[-1]),))
+    return [cells[at:end].reshape(shape) for at, end, shape in zip(starts, starts[1:], shapes)]
 
 
 def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
@@ -159,12 +187,135 @@ def transitions(pairs: np.ndarray, member: np.ndarray) -> np.ndarray:
     return np.log10(kept + (1 - kept.sum(axis=1, keepdims=True)) * alone)
 
 
+def likelihood(table: np.ndarray) -> float:
+    """What the classes add to the log-likelihood of the words: their mutual information times the pairs."""
+
+    def total(x: np.ndarray) -> float:
+        return float((x * np.log(np.maximum(x, 1))).sum())
+
+    return total(table) - total(table.sum(axis=0)) - total(table.sum(axis=1))
+
+
+def fit_of_classes(table: np.ndarray) -> np.ndarray:
+    """What one neighbour adds to the fit of a word to each class (columns).  Rows: the class of
+    the word after it, then the class of the word before it.
+
+    This is the change of ``likelihood`` for each occurrence that joins a class."""
+    kept = table + 0.5
+    return np.vstack([np.log(kept / kept.sum(axis=1, keepdims=True)).T, np.log(kept / kept.sum(axis=0))])
+
+
+@dataclass
+class Clustering:
+    """Classes of all training words: ``member`` by number for common words, ``others`` (word,
+    class, n) for the rest; ``table`` has the counts of each class after each class."""
+
+    member: np.ndarray
+    others: DataFrame
+    table: np.ndarray
+
+
+def cluster(texts: DataFrame, common: int) -> Clustering:
+    """Exchange clustering of all words of the ``numbered`` texts, of which ``common`` are common."""
+    size, none = common + 2, CLASSES
+    every = np.arange(size)
+    # Frequent words first; the last unit is any other word and has no class yet.
+    units = np.minimum(every, min(FREQUENT, common) + 1)
+    member = np.full(size, none)
+    member[: units.max()] = exchange(pair_counts(texts, (units, units))[0][:-1, :-1], CLASSES)
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            words = _flat(b, "common")[0].astype(np.int64)
+            at = np.flatnonzero(words < 0)
+            words[at] = _flat(b, "others")[0]
+            yield pa.RecordBatch.from_arrays([pa.array(words[at + k]) for k in (0, -1, 1)], ["word", "before", "after"])
+
+    met = texts.mapInArrow(occurrences, "word long, before long, after long")
+    around = staged(met.groupBy("word").agg(F.collect_list("before").alias("before"), F.collect_list("after").alias("after")), "around")
+    # Neighbours that are both not common.
+    links = staged(around.select("word", F.explode("after").alias("next")).filter("next < 0"), "links")
+
+    def moved(member: np.ndarray, others: DataFrame | None, table: np.ndarray) -> DataFrame:
+        """``around`` with the class that fits each word best."""
+        near = around.withColumn("near", F.array().cast("array<int>"))
+        if others is not None:
+            classes = others.select("word", "class")
+            after = links.join(classes.withColumnRenamed("word", "next"), "next").select("word", "class")
+            before = links.join(classes, "word").select(F.col("next").alias("word"), F.col("class") + CLASSES)
+            near = around.join(after.union(before).groupBy("word").agg(F.collect_list("class").alias("near")), "word", "left")
+        shared = texts.sparkSession.sparkContext.broadcast((member, fit_of_classes(table)))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            member, fit = shared.value
+            for b in batches:
+                counts = np.zeros(b.num_rows * 2 * CLASSES)
+                for name, shift in (("after", 0), ("before", CLASSES), ("near", None)):
+                    value, row = _flat(b, name)
+                    if shift is not None:
+                        value = member[np.maximum(value, -1)]
+                        value, row = value[value < none] + shift, row[value < none]
+                    counts += np.bincount(row * 2 * CLASSES + value, minlength=len(counts))
+                best = (counts.reshape(-1, 2 * CLASSES) @ fit).argmax(axis=1).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([b.column("word"), pa.array(best), b.column("before"), b.column("after")], ["word", "class", "before", "after"])
+
+        return staged(near.mapInArrow(run, "word long, class int, before array<long>, after array<long>"), "classes")
+
+    def beside_others(b: pa.RecordBatch, counts: np.ndarray) -> None:
+        """Counts of common words with the classes of other words after and before them."""
+        own = b.column("class").to_numpy()
+        for name, at in (("before", 0), ("after", size * CLASSES)):
+            value, row = _flat(b, name)
+            cells = value[value >= 0] * CLASSES + own[row[value >= 0]]
+            counts[at : at + size * CLASSES] += np.bincount(cells, minlength=size * CLASSES)
+
+    def counted(member: np.ndarray, others: DataFrame | None) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of each common word with the classes after and before it, and the table of all classes."""
+        # One more class keeps the width where no word has it.
+        classes, rows = np.append(member, none), np.append(every, size - 1)
+        after, before = pair_counts(texts, (rows, classes), (classes, rows))
+        around_common = np.stack([after[:, :none], before[:none].T])
+        one = np.eye(CLASSES + 1)[member][:, :none]
+        if others is None:
+            return around_common, one.T @ around_common[0]
+        beside = _summed(others, beside_others, (2, size, CLASSES))
+        around_common[:, -1] = 0
+        around_common += beside
+        table = one.T @ around_common[0] + (one.T @ beside[1]).T
+        first, second = others.select("word", F.col("class").alias("a")), others.select(F.col("word").alias("next"), F.col("class").alias("b"))
+        for r in links.join(first, "word").join(second, "next").groupBy("a", "b").count().collect():
+            table[r["a"], r["b"]] += r["count"]
+        return around_common, table
+
+    others, best = None, None
+    around_common, table = counted(member, None)
+    for _ in range(SWEEPS):
+        # Common words move first, then the others beside them.
+        fits = np.hstack(list(around_common)) @ fit_of_classes(table)
+        new = np.append(fits[:-1].argmax(axis=1), none)
+        if others is None:
+            new = np.where(member < none, member, new)
+        others = moved(new, others, table)
+        member = new
+        around_common, table = counted(member, others)
+        if best and likelihood(table) <= likelihood(best.table):
+            break
+        best = Clustering(member, others.select("word", "class", F.size("before").alias("n")), table)
+    return best
+
+
+def _looked_up(values: np.ndarray, at: Column) -> Column:
+    """The number at the place ``at`` of a small array."""
+    return F.get(F.lit([float(v) for v in values.ravel()]), at)
+
+
 def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     Tokens are the words and one end.  ``score`` is the log10 probability of the text under
     the model learned from the texts of ``train``, ``base_score`` that under add-one smoothed
-    word frequencies.  Both give words that training lacks the probability of one more word.
+    word frequencies.  Both give words that training lacks the probability of one more word;
+    such a word takes the class that fits best between its neighbours.
     Null texts count as empty, and an empty text is its end alone.  Repeated rows stay repeated.
     """
     texts = train.select(F.col("text").cast("binary").alias("text"))
@@ -172,81 +323,94 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     ends = train.count()
     totals = counted.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).first()
     train_tokens, kinds = (totals["n"] or 0) + ends, totals["kinds"] + (ends > 0)
-
-    frequent = [(bytes(r["word"]), r["n"]) for r in counted.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    least = frequent[-1] if frequent else (b"", 0)
-    is_rare = (F.col("n") < least[1]) | ((F.col("n") == least[1]) & (F.col("word") > F.lit(bytearray(least[0]))))
-    rare = counted.filter(is_rare)
-    tail = F.expr(f"right(hex(word), {2 * ENDING})")
-    by_ending = staged(rare.groupBy(tail.alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")), "endings")
-    endings = by_ending.orderBy(F.desc("n"), "ending").limit(ENDINGS).collect()
-    units = Units(
-        {w: i for i, (w, _) in enumerate(frequent, 2)},
-        {bytes.fromhex(r["ending"]): i for i, r in enumerate(endings, 2 + len(frequent))},
-    )
-
-    pairs = pair_counts(texts, units)
-    member = exchange(pairs)
-    follow = transitions(pairs, member)
-    # Tokens and distinct words of each class; words without a unit of their own fill up the sums.
-    tokens, words = np.zeros(units.size), np.zeros(units.size)
-    tokens[0], words[0] = ends, ends > 0
-    for i, (_, n) in enumerate(frequent, 2):
-        tokens[i], words[i] = n, 1
-    for i, r in enumerate(endings, 2 + len(frequent)):
-        tokens[i], words[i] = r["n"], r["kinds"]
-    tokens[1], words[1] = train_tokens - tokens.sum(), kinds - words.sum()
-    held = np.log10(np.bincount(member, tokens) + np.bincount(member, words) + 1)
-    # log10 (count + 1) of the units that are single words, and whether training has them.
-    single = np.zeros(units.size)
-    single[0] = np.log10(ends + 1)
-    single[2 : 2 + len(frequent)] = np.log10([n + 1 for _, n in frequent])
-    shared = docs.sparkSession.sparkContext.broadcast((units.words, units.endings, member, follow, held, single))
-    columns = "doc_id long, n_tokens long, known long, seen double, classes double, rare array<long>"
+    top = counted.orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
+    common = {w: i for i, w in enumerate(top["word"].to_pylist(), 1)}
+    found = cluster(staged(numbered(texts, common), "numbered"), len(common))
+
+    follow = transitions(found.table, np.arange(CLASSES))
+    # Uses of the end and of each common word, then tokens and distinct words of each class.
+    uses = np.array([ends, *top["n"].to_pylist()])
+    member = found.member[:-1]
+    tokens, words = np.bincount(member, uses, CLASSES), np.bincount(member, uses > 0, CLASSES)
+    for r in found.others.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect():
+        tokens[r["class"]] += r["n"]
+        words[r["class"]] += r["kinds"]
+    held = np.log10(tokens + words + 1)
+    # Beside a word that is not common, a transition waits for the join: the last class adds nothing.
+    wide = np.pad(follow, (0, 1))
+    # Class of a new word by the classes before and after it; where one is not known, all classes count.
+    share = np.log10((tokens + 1) / (tokens + 1).sum())
+    fits = np.vstack([follow, share])[:, None, :] + np.pad(follow, ((0, 0), (0, 1))).T[None] - held
+    of_new = fits.argmax(axis=2)
+    shared = docs.sparkSession.sparkContext.broadcast((common, found.member, wide, np.append(held, 0), np.append(np.log10(uses + 1), 0)))
+    columns = "doc_id long, n_tokens long, known long, seen double, classes double, rare array<long>, before array<int>, after array<int>"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent_words, ends_of_words, member, follow, held, single = shared.value
-        units, known = Units(frequent_words, ends_of_words), {}
-        hashes: dict[bytes, int] = {}
+        common, member, wide, held, single = shared.value
+        numbers = Numbers(common)
         for b in batches:
             rows = []
             for doc_id, text in zip(b["doc_id"], b["text"]):
-                words, sequence = units.sequence(text, known)
-                classes, own = member[sequence], sequence[1:]
-                if len(hashes) > _KEPT:
-                    hashes.clear()
-                others = [w for w in words if w not in frequent_words]
-                for w in others:
-                    if w not in hashes:
-                        hashes[w] = xxhash.xxh64_intdigest(w, 42) - (1 << 63)
+                sequence = numbers.sequence(text)
+                own = np.maximum(sequence, -1)
+                classes, seen = member[own], single[own[1:]]
+                at = np.flatnonzero(sequence < 0)
                 rows.append(
                     (
                         doc_id,
-                        len(own),
-                        int((single[own] > 0).sum()),
-                        float(single[own].sum()),
-                        float(follow[classes[:-1], classes[1:]].sum() - held[classes[1:]].sum()),
-                        [hashes[w] for w in others],
+                        len(seen),
+                        int((seen > 0).sum()),
+                        float(seen.sum()),
+                        float(wide[classes[:-1], classes[1:]].sum() - held[classes[1:]].sum()),
+                        sequence[at],
+                        classes[at - 1],
+                        classes[at + 1],
                     )
                 )
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "known", "seen", "classes", "rare"])
+            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "known", "seen", "classes", "rare", "before", "after"])
 
     own_id = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     scored = staged(own_id.mapInPandas(run, columns).withColumn("row", F.monotonically_increasing_id()), "scored")
-    # The hash of a word, shifted as in the tasks, stands for the word.
-    rare_counts = rare.select((F.xxhash64("word").bitwiseXOR(F.lit(-(2**63)))).alias("word"), F.log10(F.col("n") + 1).alias("seen"))
-    found = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(rare_counts, "word")
-        .groupBy("row")
-        .agg(F.count(F.lit(1)).alias("rare_known"), F.sum("seen").alias("rare_seen"))
+    # A word whose next one is not common either is followed by it in the array.
+    place = F.transform(
+        "rare",
+        lambda w, i: F.struct(
+            w.alias("word"),
+            F.get("before", i).alias("before"),
+            F.get("after", i).alias("after"),
+            F.when(F.get("after", i) == CLASSES, F.get("rare", i + 1)).alias("next"),
+            F.get("after", i + 1).alias("then"),
+        ),
+    )
+    rare = scored.select("row", F.explode(place).alias("p")).select("row", "p.*")
+
+    def class_of(found: str, before: Column, after: Column) -> Column:
+        return F.coalesce(found, _looked_up(of_new, before * (CLASSES + 1) + after).cast("int"))
+
+    own = class_of("class", F.col("before"), F.col("after"))
+    alone = rare.join(found.others, "word", "left").withColumn("own", own).select(
+        "row",
+        F.when(F.col("n") > 0, 1).otherwise(0).alias("known"),
+        F.log10(F.coalesce("n", F.lit(0)) + 1).alias("seen"),
+        (
+            _looked_up(wide, F.col("before") * (CLASSES + 1) + F.col("own"))
+            + _looked_up(wide, F.col("own") * (CLASSES + 1) + F.col("after"))
+            - _looked_up(held, F.col("own"))
+        ).alias("classes"),
+    )
+    first = found.others.select("word", F.col("class").alias("a"))
+    second = found.others.select(F.col("word").alias("next"), F.col("class").alias("b"))
+    code = class_of("a", F.col("before"), F.lit(CLASSES)) * CLASSES + class_of("b", F.lit(CLASSES), F.col("then"))
+    linked = rare.filter("next is not null").join(first, "word", "left").join(second, "next", "left").select(
+        "row", F.lit(0).alias("known"), F.lit(0.0).alias("seen"), _looked_up(follow, code).alias("classes")
     )
+    joined = alone.union(linked).groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "seen", "classes")])
     seen = F.col("seen") + F.coalesce("rare_seen", F.lit(0.0))
-    return scored.drop("rare").join(found, "row", "left").select(
+    return scored.select("row", "doc_id", "n_tokens", "known", "seen", "classes").join(joined, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(int(train_tokens)).cast("long").alias("train_tokens"),
         (seen - F.col("n_tokens") * F.log10(F.lit(float(train_tokens + kinds + 1)))).alias("base_score"),
-        (seen + F.col("classes")).alias("score"),
+        (seen + F.col("classes") + F.coalesce("rare_classes", F.lit(0.0))).alias("score"),
     )
