@@ -188,6 +188,21 @@ def test_toxicity_on_held_out_documents(spark, odd_docs, no_docs):
     assert toxicity.score_toxicity(no_docs, labels.limit(0)).count() == 0
 
 
+def test_toxicity_does_not_fade_with_length(spark):
+    rng = np.random.default_rng(6)
+    common, rude = [f"{a}{b}" for a in ("ka", "lo", "mi", "tu") for b in ("ra", "se", "no", "pi")], ["zugh", "vexx", "zugho"]
+
+    def text(size: int, toxic: int) -> str:
+        return " ".join([*rng.choice(common, size - toxic), *rng.choice(rude, toxic)])
+
+    rows = [(i, text(64, 4 * (i % 4 == 0)), "en", "a", 0) for i in range(300)]
+    longest = [(1000, text(20_000, 1250), "en", "a", 0), (1001, text(20_000, 0), "en", "a", 0)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(spark.createDataFrame(rows + longest, SCHEMA), labels).collect()}
+    assert found[1000].predicted == 1 and found[1001].predicted == 0
+    assert found[1000].score == pytest.approx(np.mean([found[i].score for i in range(0, 300, 4)]), abs=0.05)
+
+
 def test_language_of_held_out_documents(spark, odd_docs, no_docs):
     rng = np.random.default_rng(4)
     parts = {"one": ["tha", "ing", "er"], "two": ["ção", "lho", "os"]}

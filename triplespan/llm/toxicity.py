@@ -129,7 +129,8 @@ class Comparison:
     def compare(self, texts: list[str | None]) -> list[float]:
         """Difference of the length-normalised log-likelihoods of each text; 0 without words.
 
-        Repetitions of a word are no independent evidence; n of them count 1 + ln n times.
+        Every use of a word counts, so a long text compares like a short one with the same
+        share of toxic words.
         """
         known, out = self.known, []
         for text in texts:
@@ -142,7 +143,7 @@ class Comparison:
                 if v is None:
                     v = known[w] = self.word(w)
                 if v:
-                    value += v * (1 + log(n))
+                    value += v * n
             mean = value / len(words) if words else 0.0
             # Below 1, so that a text of a few words cannot outweigh many on the scale.
             out.append(mean / (mean + USUAL))
