@@ -80,8 +80,10 @@ def test_repeated_lines(spark, odd_docs, no_docs):
     docs = [(1, "a\nb\nc\nd\ne"), (2, "x\nb\nc\nd\ny"), (3, "r\n" * 6 + "r"), (4, "b\nc\nd"), (5, "a\nb"), (6, "a\nb")]
     table = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in docs], SCHEMA)
     found = {r.doc_id: (r.text, r.removed_lines) for r in lines.drop_repeated_lines(table).collect()}
-    assert found == {1: (docs[0][1], 0), 2: ("x\ny", 3), 3: ("r\nr\nr", 4), 4: ("", 3), 5: ("a\nb", 0), 6: ("a\nb", 0)}
-    assert Counter(r.text for r in lines.drop_repeated_lines(odd_docs).collect()) == Counter(r[1] for r in ODD)
+    assert found == {1: (docs[0][1], 0), 2: ("x\ny", 3), 3: ("r\nr\nr", 4), 4: ("", 3), 5: ("a\nb", 0), 6: ("", 2)}
+    # The text of document 3 comes again as document 4, which two equal rows hold.
+    expected = Counter("" if r[0] == 4 else r[1] for r in ODD)
+    assert Counter(r.text for r in lines.drop_repeated_lines(odd_docs).collect()) == expected
     assert lines.drop_repeated_lines(no_docs).count() == 0
 
 

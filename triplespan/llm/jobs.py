@@ -46,7 +46,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages of three or more lines that occur before."""
+    """Every document without the passages of three or more lines, or shorter whole texts, that occur before."""
     return lines.drop_repeated_lines(documents(spark, tables_dir))
 
 

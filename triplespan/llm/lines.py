@@ -2,7 +2,8 @@
 
 Each run of three consecutive lines is hashed.  A window that occurs elsewhere before is a
 repetition, and the lines that repetitions cover are removed.  Windows overlap, so a repeated
-passage of any length is covered whole.  Texts are joined only with the positions to remove.
+passage of three lines or more is covered whole.  A text of fewer lines is one window.  Texts
+are joined only with the positions to remove.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ def _windows(docs: DataFrame) -> DataFrame:
         run = [F.get("lines", i + k) for k in range(WINDOW)]
         return F.struct(i.alias("at"), F.xxhash64(*run).alias("high"), F.xxhash64(F.lit(1), *run).alias("low"))
 
-    starts = F.sequence(F.lit(0), F.size("lines") - WINDOW)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - WINDOW, F.lit(0)))
     return (
-        docs.filter(F.length(F.regexp_replace("text", "[^\n]+", "")) >= WINDOW - 1)
+        docs.filter("text is not null")
         .select("doc_id", "version", lines.alias("lines"))
         .select("doc_id", "version", F.explode(F.transform(starts, hashed)).alias("w"), "lines")
         .filter(F.trim(F.array_join(F.slice("lines", F.col("w.at") + 1, WINDOW), "")) != "")
@@ -46,8 +47,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Documents come in the order of their ids; the first occurrence of a window stays, and so
     do occurrences that overlap it in the same document.  Windows without a visible character
-    are no passages.  Texts of fewer than three lines and null texts stay as they are.  Rows
-    with equal id and text are one document and get equal results; a null id comes last.
+    are no passages.  A text of fewer than three lines repeats only an equal text.  Null texts
+    stay as they are.  Rows with equal id and text are one document and get equal results; a
+    null id comes last.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     windows = _windows(keyed)
