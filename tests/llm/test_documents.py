@@ -100,6 +100,26 @@ def test_benchmark_items(spark, odd_docs, no_docs):
     assert benchmarks.find_items(no_docs, items).count() == 0
 
 
+def test_near_copies_of_items_equal_brute_force(spark):
+    def shingles(words: list[str]) -> Counter:
+        return Counter(zip(*(words[k:] for k in range(5))))
+
+    items, docs, expected = [], [], set()
+    for i in range(900):
+        item = [f"i{i}w{k}" for k in range(15 + i % 45)]
+        # As many other words at the end as leave a similarity of 0.8, and one more in some texts.
+        other = (len(item) - 4) // 9 + (i % 10 == 0)
+        text = ["before", *item[: len(item) - other], *(f"d{i}x{k}" for k in range(other + 3))]
+        items.append((i, " ".join(item)))
+        docs.append((i, " ".join(text), "en", "a", 0))
+        windows = [shingles(text[at : at + len(item)]) for at in range(len(text) - len(item) + 1)]
+        own = shingles(item)
+        if max((w & own).total() / (w | own).total() for w in windows) >= 0.8:
+            expected.add((i, i))
+    found = benchmarks.find_items(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and 700 < len(expected) < 900
+
+
 def test_fingerprints_estimate_weighted_similarity(spark, odd_docs, no_docs):
     rng = np.random.default_rng(1)
     texts = [" ".join(f"v{x}" for x in rng.zipf(1.5, 800) % 500) for _ in range(30)]

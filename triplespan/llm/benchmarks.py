@@ -20,7 +20,7 @@ from triplespan.llm.common import staged
 SHINGLE = 5
 SIMILARITY = 0.8
 # Bits in which the fingerprints of window and item may differ, and one block more.
-RADIUS = 15
+RADIUS = 20
 BLOCKS = RADIUS + 1
 # Item shingles that are sent to every task; with more of them both sides are shuffled.
 SENT_TO_TASKS = 200_000
@@ -38,13 +38,14 @@ def _shingles(tokens: Column) -> Column:
 
 
 def _simhash(hashes: Column) -> Column:
-    """Array of the 16 four-bit blocks of the SimHash of an array of hashes."""
+    """Array of the ``BLOCKS`` blocks, of three or four bits, of the SimHash of an array of hashes."""
 
-    def bit(k: int) -> Column:
+    def bit(k: int, first: int) -> Column:
         ones = F.aggregate(hashes, F.lit(0), lambda s, h: s + F.getbit(h, F.lit(k)))
-        return F.when(ones * 2 > F.size(hashes), 1 << (k % 4)).otherwise(0)
+        return F.when(ones * 2 > F.size(hashes), 1 << (k - first)).otherwise(0)
 
-    return F.array(*[sum((bit(4 * b + k) for k in range(1, 4)), bit(4 * b)) for b in range(BLOCKS)])
+    edges = [64 * b // BLOCKS for b in range(BLOCKS + 1)]
+    return F.array(*[sum((bit(k, a) for k in range(a + 1, b)), bit(a, a)) for a, b in zip(edges, edges[1:])])
 
 
 def _similarity(a: Column, b: Column) -> Column:
