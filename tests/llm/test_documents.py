@@ -237,3 +237,9 @@ def test_language_of_held_out_documents(spark, odd_docs, no_docs):
     assert [odd[i] for i in (1, 2, 6, 7)] == ["und"] * 4 and odd[5] != "und"
     assert language.drop_undetermined(odd_docs, network).count() == len(ODD) - 4
     assert language.train(no_docs) is None and language.identify(no_docs, None).count() == 0
+
+
+def test_documents_stay_when_no_language_is_known(odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.drop_undetermined(unlabelled, language.train(unlabelled))
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([3, 4, 4, 5, None])

@@ -221,5 +221,14 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
-    """``docs`` without the documents whose language cannot be determined."""
+    """``docs`` without the documents whose language cannot be determined.
+
+    Without a trained network these are null texts and texts without a letter."""
+    if network is None:
+
+        @F.pandas_udf("boolean")
+        def has_letter(texts: pd.Series) -> pd.Series:
+            return pd.Series([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+
+        return docs.filter(has_letter("text"))
     return docs.filter(label(F.col("text"), network)["lang_pred"] != UNDETERMINED)
