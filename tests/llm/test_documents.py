@@ -161,6 +161,12 @@ def test_mixture_moves_shortages_to_siblings_first(spark, odd_docs, no_docs):
     assert mixing.mix(no_docs, F.lit("all"), {}, 0.5).count() == 0
 
 
+def test_mixture_keeps_documents_without_id(spark, odd_docs):
+    kept = mixing.keep_mixture(odd_docs, F.lit("all"), {}, share=1.0)
+    assert kept.columns == odd_docs.columns
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([3, 4, 4, 5, 7, None])
+
+
 def test_exchange_clustering_and_probabilities(spark, odd_docs, no_docs):
     pairs = np.zeros((6, 6))
     pairs[np.ix_([0, 1, 2], [3, 4, 5])] = 50

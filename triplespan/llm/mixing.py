@@ -85,6 +85,13 @@ def mix(
     as ``unknown``; documents without words are never used.  Repeated rows are documents of
     their own and are used alike.
     """
+    return _used(docs, domain, weights, share, epochs, seed).drop("version")
+
+
+def _used(
+    docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, float]], share: float, epochs: int, seed: int = 17
+) -> DataFrame:
+    """``mix`` with the column ``version``, the hash of the text."""
     words = F.size(F.array_remove(F.split("text", r"\s+"), ""))
     sized = staged(
         docs.select(
@@ -120,11 +127,12 @@ def mix(
     return (
         placed.withColumn("upto", upto)
         .join(starts, [*LEVELS, "part"], "left")
-        .select("doc_id", *LEVELS, "tokens", F.when(F.col("tokens") > 0, F.coalesce(used, F.lit(0))).otherwise(0).alias("epochs"))
+        .select("doc_id", "version", *LEVELS, "tokens", F.when(F.col("tokens") > 0, F.coalesce(used, F.lit(0))).otherwise(0).alias("epochs"))
     )
 
 
 def keep_mixture(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, float]], share: float) -> DataFrame:
     """``docs`` that a mixture of one epoch uses."""
-    used = mix(docs, domain, weights, share, epochs=1).filter("epochs > 0").select("doc_id").distinct()
-    return docs.join(used.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
+    used = _used(docs, domain, weights, share, epochs=1).filter("epochs > 0").select("doc_id", "version").distinct().alias("u")
+    same = F.col("d.doc_id").eqNullSafe(F.col("u.doc_id")) & (F.xxhash64("d.text") == F.col("u.version"))
+    return docs.alias("d").join(used.hint("merge"), same, "left_semi").select(*docs.columns)
