@@ -129,7 +129,7 @@ def test_fingerprints_estimate_weighted_similarity(spark, odd_docs, no_docs):
     for i, t in enumerate(texts):
         a, b = Counter(t.split()), Counter(texts[i - 1].split())
         errors.append(found[i].near_next - (a & b).total() / (a | b).total())
-    assert abs(np.mean(errors)) < 0.05 and np.std(errors) < 0.12
+    assert abs(np.mean(errors)) < 0.05 and np.std(errors) < 0.065
     odd = fingerprints.edited_fingerprints(odd_docs).collect()
     assert len(odd) == 8 and len({r.fingerprint for r in odd if r.doc_id in (3, 4)}) == 1
     assert fingerprints.edited_fingerprints(no_docs).count() == 0

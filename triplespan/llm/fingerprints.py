@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from triplespan.llm.common import staged
 
-SAMPLES = 24
+SAMPLES = 44
 _FIRST = -(2**63)
 
 
