@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from triplespan.session import run_folder
 
@@ -37,3 +41,16 @@ def in_bounded_sample(row_key: Column, rows: int, bound: int) -> Column:
     if rows <= bound:
         return F.lit(True)
     return F.pmod(F.xxhash64(row_key, F.lit(7)), F.lit(1_000_000)) < F.lit(int(1_000_000 * bound / rows))
+
+
+def map_rows(df: DataFrame, run: Callable[[Iterator[list[tuple]]], Iterable[list[tuple]]], schema: str) -> DataFrame:
+    """``df`` through ``run``, which takes the rows of a task in lists and yields lists of rows
+    of ``schema``.  Nulls stay None and long numbers exact, which pandas does not promise."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def batches(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in run(list(zip(*(c.to_pylist() for c in b.columns))) for b in arrow):
+            columns = zip(*rows) if rows else [()] * len(fields)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, fields.types)], schema=fields)
+
+    return df.mapInArrow(batches, schema)

@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplespan.llm import benchmarks, fingerprints, language, lines, mixing, perplexity, shards, simhash, tokens, toxicity
+from triplespan.llm import (
+    benchmarks,
+    byte_tokens,
+    filters,
+    fingerprints,
+    infilling,
+    language,
+    lines,
+    mixing,
+    perplexity,
+    shards,
+    simhash,
+    tokens,
+    toxicity,
+)
 from triplespan.llm.common import documents, fold
 
 
@@ -84,3 +98,28 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold(7) == 2
     scored = perplexity.score_texts(docs, docs.filter(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def byte_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document under the multilingual byte-level BPE in the folder TOKENIZER_DIR,
+    with digests of the ids and of the bytes that they decode to."""
+    ranks = byte_tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    decoded = byte_tokens.decode(byte_tokens.encode(documents(spark, tables_dir), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )
+
+
+def infilled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half of all documents rearranged for filling in their middle, with digests of the new and
+    of the restored texts."""
+    return infilling.digests(infilling.fill_in_middle(infilling.framed(documents(spark, tables_dir))))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in every order, for each language."""
+    failed = filters.failed_filters(documents(spark, tables_dir), F.coalesce("lang", F.lit("")))
+    return filters.audit(failed, spark.read.parquet(f"{tables_dir}/labels.parquet"))
