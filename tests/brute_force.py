@@ -13,7 +13,7 @@ ABSTRACT = "http://kb.invalid/ontology/abstract"
 LINK = "http://kb.invalid/ontology/wikiPageWikiLink"
 
 TOKEN = regex.compile(r"\p{N}+(?:[.,]\p{N}+)+|[\p{L}\p{N}_#'-]+|[^\s\p{L}\p{N}_#'-]")
-SENTENCE = regex.compile(r"[^.!?\r\n]+[.!?]*")
+SENTENCE = regex.compile(r"(?:[^.!?\r\n]|(?<=\p{N})\.(?=\p{N}))+[.!?]*")
 LOCAL = regex.compile(r"([\p{L}_][\p{L}\p{N}._\-]*)$")
 
 _ESC = {"n": "\n", "t": "\t", "r": "\r", "b": "\b", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
@@ -191,6 +191,10 @@ class _Group:
         return _pick(rows) if rows else None
 
     def cloud(self, subs, literals=True, keep=None):
+        return _gazetteer(self.names(subs, literals, keep))
+
+    def names(self, subs, literals=True, keep=None) -> dict:
+        """Label of every node that the subjects' texts may name."""
         entries = {}
         for s in subs:
             for t in self.rows_of[s]:
@@ -204,7 +208,7 @@ class _Group:
                         entries[node] = lab[0]
             kind = "bnode" if s.startswith("_:") else "iri"
             entries[(s, kind, None, None)] = self.picked(s, LABEL)[0]
-        return _gazetteer(entries)
+        return entries
 
     def relation_rows(self, scope: str) -> list[tuple]:
         out = []
@@ -273,3 +277,105 @@ def entity_corpus(lines: list[str], store: list[tuple], scope: str = "global") -
                 for ty in sorted(types.get(node[0], ())) if node[1] == "iri" or node[1] == "bnode" else ():
                     out.append(_row(toks, st, en, local_name(ty), s))
     return out
+
+
+class Mentions:
+    """Mentions in all texts, the nodes they may mean, and relations they could show."""
+
+    def __init__(self, lines: list[str], store: list[tuple]):
+        self.store = set(store)
+        graph, subjects = _dump_graph(lines, store)
+        self.pruned, _ = _prune(graph)
+        self.group = _Group(self.pruned, subjects)
+        self.gazetteer = self.group.cloud(self.group.articles)
+        self.named: dict[str, set] = {}
+        for node, label in self.group.names(self.group.articles).items():
+            if pattern(label):
+                self.named.setdefault(" ".join(pattern(label)).lower(), set()).add(node)
+        self.texts = {s: list(_matches(ab[0], self.gazetteer)) for s, ab in self.group.articles.items() if self.group.meaningful[s]}
+
+    def _neighbours(self, node: tuple) -> set:
+        if node[1] == "literal":
+            return set()
+        found = set()
+        for s, p, o, kind, *_ in self.pruned:
+            if kind != "literal" and p != TYPE:
+                found |= ({o} if s == node[0] else set()) | ({s} if o == node[0] else set())
+        return found
+
+    def _joined(self, subj: str, node: tuple) -> bool:
+        return any(
+            (t[0] == subj and (t[2:] == node if node[1] == "literal" else t[3] != "literal" and t[2] == node[0]))
+            or (node[1] != "literal" and t[0] == node[0] and t[3] != "literal" and t[2] == subj)
+            for t in self.pruned
+        )
+
+    def linked(self) -> set[tuple]:
+        out, chosen = set(), {}
+        for s, sents in self.texts.items():
+            around = None
+            for number, (toks, kept) in enumerate(sents, 1):
+                for st, en, _ in kept:
+                    key = " ".join(toks[st - 1 : en]).lower()
+                    nodes = self.named[key]
+                    if (s, key) not in chosen:
+                        around = self._neighbours((s, "iri")) if around is None and len(nodes) > 1 else around
+                        chosen[s, key] = next(iter(nodes)) if len(nodes) == 1 else min(
+                            nodes,
+                            key=lambda n: (
+                                n[1] == "literal" or n[0] != s,
+                                not self._joined(s, n),
+                                -len(self._neighbours(n) & around),
+                                _node_key(n),
+                            ),
+                        )
+                    out.add((s, number, st, en, *chosen[s, key], len(nodes)))
+        return out
+
+    def types(self) -> dict[str, set]:
+        labelled = {t[0] for t in self.store if t[1] == LABEL}
+        found: dict[str, set] = {}
+        for s, p, o, kind, *_ in self.store:
+            if p == TYPE and kind == "iri" and {s, o} <= labelled:
+                found.setdefault(s, set()).add(o)
+        return found
+
+    def suggested(self) -> set[tuple]:
+        types, uses, mentions = self.types(), {}, {}
+        for s, p, o in {t[:3] for t in self.store if t[3] == "iri"}:
+            if p not in (TYPE, LABEL, SEE_ALSO, ABSTRACT, LINK):
+                for a in types.get(s, ()):
+                    for b in types.get(o, ()):
+                        uses[a, p, b] = uses.get((a, p, b), 0) + 1
+        for s, _, _, _, node, kind, *_ in self.linked():
+            if kind == "iri" and node != s and not any(m[:2] == (node, "iri") for m in self.group.meaningful[s]):
+                mentions[s, node] = mentions.get((s, node), 0) + 1
+        out = set()
+        for (s, node), n in mentions.items():
+            fitting = [(-u, p) for (a, p, b), u in uses.items() if a in types.get(s, ()) and b in types.get(node, ())]
+            if fitting:
+                less, p = min(fitting)
+                out.add((s, node, n, local_name(p), -less))
+        return out
+
+    def shadowed(self) -> set[tuple]:
+        out = set()
+        for s, sents in self.texts.items():
+            objects: dict[str, list] = {}
+            for key, nodes in self.named.items():
+                objects[key] = [n for n in nodes if n in self.group.meaningful[s]]
+            for number, (toks, kept) in enumerate(sents, 1):
+                for st in range(1, len(toks) + 1):
+                    for en in range(st, len(toks) + 1):
+                        key = " ".join(toks[st - 1 : en]).lower()
+                        for node in objects.get(key, ()):
+                            if (st, en, node) in kept:
+                                continue
+                            winner = self.gazetteer[key][0]
+                            if winner != node:
+                                why = "tie", winner[0]
+                            else:
+                                over = [(a - b, a, n) for a, b, n in kept if a <= en and st <= b]
+                                why = "overlap", min(over)[2][0]
+                            out |= {(s, number, st, en, *node, rel, *why) for rel in self.group.meaningful[s][node]}
+        return out

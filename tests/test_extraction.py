@@ -154,7 +154,7 @@ def test_batched_pages_cover_all_subjects(spark, sf001):
     assert jobs.extract_relations_batched(spark, sf001).count() > 0
 
 
-def test_describe_one_needs_a_labelled_subject(spark):
+def test_describe_one_drops_unlabelled_resources(spark):
     from triplespan.operators.graph import describe_one
 
     store = spark.createDataFrame(
@@ -163,7 +163,9 @@ def test_describe_one_needs_a_labelled_subject(spark):
     )
     got = {(r.subj, r.obj) for r in describe_one(store, R + "A").collect()}
     assert got == {(R + "A", "A"), (R + "A", R + "T"), (R + "T", "T")}
-    assert describe_one(store, R + "B").count() == 0
+    # B has no label, so its own statements go; the label of its object stays.
+    assert [(r.subj, r.obj) for r in describe_one(store, R + "B").collect()] == [(R + "T", "T")]
+    assert describe_one(store, R + "unknown").count() == 0
 
 
 def test_relation_coverage_counts(spark, sf001):

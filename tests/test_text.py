@@ -33,6 +33,12 @@ def test_sentences_leading_dots_and_blank_runs(spark):
     assert _one(spark, sentences, "...") == []
 
 
+def test_dots_between_digits_end_no_sentence(spark):
+    assert _one(spark, sentences, "It is 2.5 km long. In 1990.It grew 3.5.") == ["It is 2.5 km long.", "In 1990.", "It grew 3.5."]
+    long = "word 1.5 " * 50_000
+    assert _one(spark, sentences, long) == [long.strip()]
+
+
 def test_label_patterns(spark):
     cases = {
         "Mercury (planet)": ["Mercury"],

@@ -25,8 +25,8 @@ def job_names() -> list[str]:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params == ["spark", "base"] and name not in ("lines", "store", "contexts", "dump"):
+        first, *options = inspect.signature(fn).parameters.values()
+        if [p.name for p in (first, *options) if p.default is p.empty] == ["spark", "base"] and name not in ("lines", "store", "contexts", "dump"):
             names.append(name)
     return sorted(names)
 

@@ -18,8 +18,8 @@ SPACE = r"\p{IsWhite_Space}"
 TOKEN_REGEX = rf"\p{{N}}+(?:[.,]\p{{N}}+)+|[\p{{L}}\p{{N}}_#'-]+|[^{SPACE}\p{{L}}\p{{N}}_#'-]"
 
 # A sentence is a maximal run of characters other than . ! ? and line breaks, with the run
-# of . ! ? right after it.
-SENTENCE_REGEX = r"[^.!?\r\n]+[.!?]*"
+# of . ! ? right after it.  A dot between two digits ends none.
+SENTENCE_REGEX = r"(?:[^.!?\r\n]++|(?<=\p{N})\.(?=\p{N}))++[.!?]*"
 
 # Longest IRI suffix that starts with a letter or underscore and continues with letters,
 # digits, dot, underscore or hyphen.

@@ -25,11 +25,6 @@ SCOPED = ["scope", *TRIPLE_COLUMNS]
 NODE_FIELDS = ["obj", "obj_kind", "lang", "datatype"]
 
 
-def with_scope(triples: DataFrame, scope: Column | None = None) -> DataFrame:
-    """Add a ``scope`` column (one constant scope when none is given)."""
-    return triples.withColumn("scope", F.lit("") if scope is None else scope)
-
-
 def subjects_with_property(triples: DataFrame, pred: str = DEFAULT.abstract) -> DataFrame:
     """Distinct subjects that carry predicate ``pred`` (the driving set of extraction)."""
     return triples.filter(F.col("pred") == pred).select("subj").distinct()
@@ -197,13 +192,9 @@ def node_types(store: DataFrame, vocab: Vocab = DEFAULT) -> DataFrame:
 
 def describe_one(store: DataFrame, uri: str, vocab: Vocab = DEFAULT) -> DataFrame:
     """Statements of one subject with the labels of its IRI objects, unlabelled resources
-    removed."""
+    removed.  The labels of its objects stay even when the subject itself has none."""
     own = store.filter(F.col("subj") == uri).select(*TRIPLE_COLUMNS).distinct()
-    graph = own.unionByName(object_label_rows(own, store, vocab)).distinct()
-    # Nothing is described when the subject itself has no label.
-    has_label = own.filter(F.col("pred") == vocab.label).select(F.lit(uri).alias("_uri")).distinct()
-    pruned = prune_unlabelled(graph, vocab).withColumn("_uri", F.lit(uri))
-    return pruned.join(has_label, "_uri", "left_semi").drop("_uri")
+    return prune_unlabelled(own.unionByName(object_label_rows(own, store, vocab)).distinct(), vocab)
 
 
 def inverse_lookup(

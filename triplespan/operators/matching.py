@@ -109,6 +109,14 @@ def gazetteer(cloud: DataFrame) -> DataFrame:
     )
 
 
+def sentence_words(articles: DataFrame, text_col: str = "text") -> DataFrame:
+    """Sentences of words by locale word-break rules, punctuation dropped: the other splitter."""
+    found = F.posexplode(F.sentences(text_col, F.lit("en"), F.lit("US"))).alias("pos", "tokens")
+    return articles.select(*_scope(articles), "subj", found).select(
+        *_scope(articles), "subj", (F.col("pos") + 1).alias("sent_id"), "tokens"
+    )
+
+
 def sentence_table(articles: DataFrame, text_col: str = "text") -> DataFrame:
     """(scope, subj, sent_id, tokens): numbered sentences of each article, from 1."""
     keys = _scope(articles)

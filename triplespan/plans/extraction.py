@@ -17,6 +17,7 @@ Scopes.  Labels are looked up and dictionaries are built within a scope:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,18 +25,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplespan.operators import graph as G
+from triplespan.operators import linking as L
 from triplespan.operators import matching as M
 from triplespan.operators.pages import subject_batches
 from triplespan.session import run_folder
 from triplespan.vocab import DEFAULT, PAGE_SIZE, TRIPLE_COLUMNS, Vocab
 
+Splitter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass
 class RelationPlan:
     """Stages of relation extraction over a dump and a store.
 
     ``dump`` may be None for store-only extraction (``scope='page'``), where the abstracts
-    come from the store itself.
+    come from the store itself.  ``splitter`` cuts the texts into sentences of tokens:
+    ``matching.sentence_table`` or ``matching.sentence_words``.
     """
 
     store: DataFrame
@@ -45,6 +50,7 @@ class RelationPlan:
     page_size: int = PAGE_SIZE
     max_window: int = M.MAX_WINDOW
     workdir: str | None = None
+    splitter: Splitter = M.sentence_table
 
     def __post_init__(self) -> None:
         if self.workdir is None:
@@ -187,7 +193,7 @@ class RelationPlan:
     # ---- text and matching -------------------------------------------------------------
     @cached_property
     def sentences(self) -> DataFrame:
-        sents = M.sentence_table(self._dictionary_scope(self.active))
+        sents = self.splitter(self._dictionary_scope(self.active))
         return self._stage("sentences", M.with_sentence_ids(sents))
 
     @cached_property
@@ -211,6 +217,27 @@ class RelationPlan:
         """The relation corpus: leftcsv, entity, rightcsv, relation, subject."""
         return M.relation_rows(self.contexts)
 
+    # ---- meaning of the mentions ---------------------------------------------------------
+    @cached_property
+    def edges(self) -> DataFrame:
+        """Statements of the pruned graph with comparable objects, article texts included."""
+        texts = self.pruned.filter(self._is_text()).select("subj").distinct()
+        articles = L.edges(self.texts).join(texts, "subj", "left_semi")
+        return self._stage("edges", L.edges(self.pruned.filter(~self._is_text())).unionByName(articles))
+
+    @cached_property
+    def linked(self) -> DataFrame:
+        """The kept mentions, each with the node that it most likely means."""
+        keyed = L.with_keys(self.kept, self.gazetteer)
+        return self._stage("linked", L.link_mentions(keyed, self.cloud, self.edges, self._stage, self.vocab))
+
+    @cached_property
+    def shadowed(self) -> DataFrame:
+        """Mentions of related nodes that give no row, with the node that took their place."""
+        mentions = L.related_mentions(self.candidates, self.gazetteer, self.cloud, self.meaningful)
+        kept = self._stage("kept", self.kept)
+        return self._stage("shadowed", L.shadowed_relations(self._stage("related_mentions", mentions), kept))
+
     # ---- report ------------------------------------------------------------------------
     def metrics(self) -> DataFrame:
         """One-row run report with exact counts (no accumulators, so retries never count
@@ -223,7 +250,7 @@ class RelationPlan:
             "skipped": self.skipped,
             "sentences": self.sentences.select("subj", "sent_id"),
             "sentences_with_relation": self.spans.select("subj", "sent_id").distinct(),
-            "rows": self.rows.select("subject"),
+            "rows": self.spans.select("subj"),
         }
         counts = None
         for name, df in parts.items():
@@ -249,6 +276,7 @@ class EntityPlan:
     max_window: int = M.MAX_WINDOW
     workdir: str | None = None
     scope: str = "global"
+    splitter: Splitter = M.sentence_table
 
     def __post_init__(self) -> None:
         if self.scope not in ("global", "subject"):
@@ -288,7 +316,7 @@ class EntityPlan:
     @cached_property
     def sentences(self) -> DataFrame:
         articles = self.base._dictionary_scope(self.base.articles)
-        return self.base._stage("entity_sentences", M.with_sentence_ids(M.sentence_table(articles)))
+        return self.base._stage("entity_sentences", M.with_sentence_ids(self.splitter(articles)))
 
     @cached_property
     def kept(self) -> DataFrame:

@@ -8,16 +8,22 @@ session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplespan.operators import classification as CL
 from triplespan.operators import graph as G
 from triplespan.operators import matching as M
 from triplespan.operators import mining as MI
 from triplespan.operators import stats as S
 from triplespan.operators import pages as P
-from triplespan.plans.extraction import EntityPlan, RelationPlan
-from triplespan.session import run_folder
+from triplespan.operators import ranking
+from triplespan.operators.linking import mention_outcomes, suggested_relations
+from triplespan.operators.patterns import SAME_BIRTH_PLACE, Pattern, match_patterns
+from triplespan.operators.phrases import relation_phrases
+from triplespan.plans.extraction import EntityPlan, RelationPlan, Splitter
+from triplespan.session import export_folder, run_folder
 from triplespan.sources import ntriples as NT
 from triplespan.sources.layout import spread
 from triplespan.sources.store import write_store
@@ -198,10 +204,32 @@ def relation_names(spark: SparkSession, base: str) -> DataFrame:
 def store_abstract_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge the dump's abstracts into the store and publish the merged store as the current
     version of its folder; the returned frame reads that version."""
-    out = run_folder(spark, "store_abstract_upsert")
     merged = G.store_abstract_upsert(store(spark, base), dump(spark, base))
-    publish(spark, out, merged.write.parquet)
-    return spark.read.parquet(current(spark, out))
+    return spark.read.parquet(publish(spark, export_folder(spark, "store_abstract_upsert"), merged.write.parquet))
+
+
+def export_store_dump(spark: SparkSession, base: str) -> DataFrame:
+    """Write the store with the dump's abstracts as N-Triples text, which replaces the export
+    before it.  Statements without such a form go to a table beside it (``dump_quarantine``)."""
+    merged = G.store_abstract_upsert(store(spark, base), dump(spark, base))
+    written = f"{run_folder(spark, 'export_store_dump')}/lines"
+    NT.statement_lines(merged).write.parquet(written)
+    checked = spark.read.parquet(written)
+    rejected = checked.filter(~F.col("valid")).select(*TRIPLE_COLUMNS)
+    publish(spark, export_folder(spark, "dump_quarantine"), rejected.write.parquet)
+    lines = checked.filter("valid").select("line")
+    return NT.read_dump_text(spark, publish(spark, export_folder(spark, "store_dump"), lines.write.text)).select("line")
+
+
+def match_graph_pattern(spark: SparkSession, base: str, patterns: list[Pattern] = SAME_BIRTH_PLACE) -> DataFrame:
+    """Answer a graph query over the store; by default, films whose director and star were born
+    in the same place."""
+    return match_patterns(store(spark, base), patterns)
+
+
+def rank_nodes(spark: SparkSession, base: str) -> DataFrame:
+    """Rank of every node of the store by the links that lead to it."""
+    return ranking.rank_nodes(ranking.links(store(spark, base)))
 
 
 # ---- dictionary and matching stages ------------------------------------------------------
@@ -246,10 +274,7 @@ def clean_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 def sentence_words(spark: SparkSession, base: str) -> DataFrame:
     """Alternative splitter: Spark's locale word-break ``sentences`` (punctuation dropped)."""
-    texts = G.pick_abstract(dump(spark, base))
-    return texts.select("subj", F.posexplode(F.sentences("text", F.lit("en"), F.lit("US"))).alias("pos", "words")).select(
-        "subj", (F.col("pos") + 1).alias("sent_id"), "words"
-    )
+    return M.sentence_words(G.pick_abstract(dump(spark, base))).withColumnRenamed("tokens", "words")
 
 
 def match_candidates(spark: SparkSession, base: str) -> DataFrame:
@@ -264,6 +289,29 @@ def relation_spans(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).spans.select("subj", "sent_id", "st", "en", "node", "relation")
 
 
+def link_entities(spark: SparkSession, base: str) -> DataFrame:
+    """Every mention in the texts with the node that it most likely means."""
+    return _plan(spark, base, job="link_entities").linked
+
+
+def suggest_relations(spark: SparkSession, base: str) -> DataFrame:
+    """Relations that the graph lacks between subjects and nodes that their texts mention."""
+    p = _plan(spark, base, job="suggest_relations")
+    return suggested_relations(p.linked, p.meaningful, p.store)
+
+
+def shadowed_relations(spark: SparkSession, base: str) -> DataFrame:
+    """Mentions of related nodes that the relation corpus lacks.  ``relation_losses`` counts them
+    per relation."""
+    return _plan(spark, base, job="shadowed_relations").shadowed
+
+
+def relation_losses(spark: SparkSession, base: str) -> DataFrame:
+    """Per relation, the mentions of related nodes that were kept and those lost, by reason."""
+    p = _plan(spark, base, job="relation_losses")
+    return mention_outcomes(p.spans, p.shadowed)
+
+
 def split_context(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).contexts.select(
         "subj", "sent_id", "st", "relation", "left", F.col("entity_tokens").alias("entity"), "right"
@@ -277,9 +325,14 @@ def relation_rows(spark: SparkSession, base: str) -> DataFrame:
 # ---- corpus jobs -------------------------------------------------------------------------
 
 
-def _export(spark: SparkSession, rows: DataFrame, out: str, **kw) -> DataFrame:
-    write_tsv(rows, out, **kw)
-    back = read_partitioned_relation_tsv(spark, out) if kw.get("partition_by") else read_relation_tsv(spark, out)
+def _export(spark: SparkSession, rows: DataFrame, job: str, **kw) -> DataFrame:
+    """Write a corpus as tab-separated files, which replace the ones ``job`` wrote before for all
+    readers of its current version, and read them back."""
+    out = publish(spark, export_folder(spark, job), lambda path: write_tsv(rows, path, **kw))
+    if kw.get("partition_by"):
+        back = read_partitioned_relation_tsv(spark, out)
+    else:
+        back = read_relation_tsv(spark, out, line_breaks=False)
     # An empty context is written as "" and read back as ""; null never occurs in the export.
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in RELATION_COLUMNS])
 
@@ -290,7 +343,7 @@ def run_relation_job(spark: SparkSession, base: str, scope: str, job: str) -> di
     out = run_folder(spark, job)
     loaded = load_dump(spark, lines(spark, base), f"{out}/load")
     plan = RelationPlan(store(spark, base), loaded["triples"], scope, workdir=out)
-    rows = _export(spark, plan.rows, f"{out}/relations")
+    rows = _export(spark, plan.rows, job)
     metrics = plan.metrics()
     metrics.write.mode("errorifexists").json(f"{out}/metrics")
     return {"rows": rows, "metrics": spark.read.json(f"{out}/metrics"), "load": loaded["counts"]}
@@ -304,20 +357,20 @@ def extract_relations_subject_scope(spark: SparkSession, base: str) -> DataFrame
     out = run_folder(spark, "extract_relations_subject_scope")
     loaded = load_dump(spark, lines(spark, base), f"{out}/load")
     plan = RelationPlan(store(spark, base), loaded["triples"], "subject", workdir=out)
-    return _export(spark, plan.rows, f"{out}/relations")
+    return _export(spark, plan.rows, "extract_relations_subject_scope")
 
 
 def extract_relations_batched(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "extract_relations_batched")
     plan = RelationPlan(store(spark, base), None, "page", workdir=out)
-    return _export(spark, plan.rows, f"{out}/relations", compression="gzip", partition_by="relation")
+    return _export(spark, plan.rows, "extract_relations_batched", compression="gzip", partition_by="relation")
 
 
 def extract_entities(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "extract_entities")
     loaded = load_dump(spark, lines(spark, base), f"{out}/load")
     plan = EntityPlan(store(spark, base), loaded["triples"], workdir=out)
-    return _export(spark, plan.rows, f"{out}/entities")
+    return _export(spark, plan.rows, "extract_entities")
 
 
 def extract_entities_subject_scope(spark: SparkSession, base: str) -> DataFrame:
@@ -326,13 +379,58 @@ def extract_entities_subject_scope(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "extract_entities_subject_scope")
     loaded = load_dump(spark, lines(spark, base), f"{out}/load")
     plan = EntityPlan(store(spark, base), loaded["triples"], workdir=out, scope="subject")
-    return _export(spark, plan.rows, f"{out}/entities")
+    return _export(spark, plan.rows, "extract_entities_subject_scope")
 
 
 def extraction_metrics(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).metrics()
 
 
+def extract_from_text(
+    spark: SparkSession, dump_files: str | list[str], triples: DataFrame, export: str, splitter: Splitter = M.sentence_table
+) -> str:
+    """Extract the relation corpus from N-Triples text files and a triple table, and write it to
+    the folder ``export``, where it replaces the corpus before it.  Returns the path of its files."""
+    out = run_folder(spark, "extract_from_text")
+    loaded = load_dump(spark, spread(NT.read_dump_text(spark, dump_files)), f"{out}/load")
+    plan = RelationPlan(triples, loaded["triples"], workdir=out, splitter=splitter)
+    return publish(spark, export, lambda path: write_tsv(plan.rows, path))
+
+
+def mine_phrases(spark: SparkSession, exports: str | list[str]) -> DataFrame:
+    """Phrases that signal each relation, mined from the current corpora of some export folders."""
+    folders = [exports] if isinstance(exports, str) else exports
+    return relation_phrases(read_relation_tsv(spark, [current(spark, f) for f in folders], line_breaks=False))
+
+
+def mine_relation_phrases(spark: SparkSession, base: str, splitter: Splitter = M.sentence_table) -> DataFrame:
+    """From the dump as text files to the phrases next to a mention that signal each relation."""
+    files = f"{run_folder(spark, 'mine_relation_phrases')}/dump"
+    lines(spark, base).select("line").write.text(files)
+    export = export_folder(spark, "mine_relation_phrases")
+    extract_from_text(spark, files, store(spark, base), export, splitter)
+    return mine_phrases(spark, export)
+
+
+def classify_relations(spark: SparkSession, base: str) -> DataFrame:
+    """Relation of each mention in the texts of every fifth subject, foretold from its text by a
+    model learned from the others.  The model and its accuracy per relation are saved in the
+    folders ``relation_model`` and ``relation_model_accuracy``."""
+    out = run_folder(spark, "classify_relations")
+    extract_relations(spark, base).write.parquet(f"{out}/corpus")
+    corpus = spark.read.parquet(f"{out}/corpus")
+    held_out = CL.held_out_subjects(corpus)
+    training = corpus.join(held_out, "subject", "left_anti")
+    if training.isEmpty():
+        return corpus.limit(0).withColumn("predicted", F.col("relation"))
+    model = publish(spark, export_folder(spark, "relation_model"), CL.train(training).save)
+    new = corpus.join(held_out, "subject", "left_semi").select(*RELATION_COLUMNS)
+    CL.predict(PipelineModel.load(model), new).write.parquet(f"{out}/predicted")
+    predicted = spark.read.parquet(f"{out}/predicted")
+    publish(spark, export_folder(spark, "relation_model_accuracy"), CL.accuracy(predicted).write.parquet)
+    return predicted
+
+
 # ---- corpus mining -----------------------------------------------------------------------
 
 LEFT_SUPPORT = 0.3
@@ -522,15 +620,17 @@ def entity_type_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tsv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
-    out = run_folder(spark, "tsv_roundtrip")
-    write_tsv(contexts(spark, base).select(*RELATION_COLUMNS), out)
-    return read_relation_tsv(spark, out)
+    rows = contexts(spark, base).select(*RELATION_COLUMNS)
+    return read_relation_tsv(spark, publish(spark, export_folder(spark, "contexts"), lambda path: write_tsv(rows, path)))
 
 
 def tsv_partitioned_roundtrip(spark: SparkSession, base: str) -> DataFrame:
-    out = run_folder(spark, "tsv_partitioned_roundtrip")
-    write_tsv(contexts(spark, base).select(*RELATION_COLUMNS), out, compression="gzip", partition_by="relation")
-    return read_partitioned_relation_tsv(spark, out)
+    rows = contexts(spark, base).select(*RELATION_COLUMNS)
+
+    def write(path: str) -> None:
+        write_tsv(rows, path, compression="gzip", partition_by="relation")
+
+    return read_partitioned_relation_tsv(spark, publish(spark, export_folder(spark, "contexts_by_relation"), write))
 
 
 # ---- incremental jobs --------------------------------------------------------------------

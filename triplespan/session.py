@@ -48,6 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def export_folder(spark: SparkSession, job: str) -> str:
+    """The folder of all exports of ``job`` under the checkpoint folder; see ``sources.versions``."""
+    return f"{checkpoint_root(spark)}/triplespan/exports/{job}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/triplespan/{job}/{uuid.uuid4().hex}"

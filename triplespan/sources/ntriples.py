@@ -212,3 +212,47 @@ def dump_quality_report(lines: DataFrame, vocab_abstract: str) -> DataFrame:
         F.max("non_english").alias("non_english"),
     )
     return agg.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in agg.columns])
+
+
+# Characters that an IRI cannot hold: blanks and everything before them, and these marks.
+_NOT_IN_IRI = r"[\x00-\x20<>\"{}|^`\\]"
+
+
+def statement_lines(triples: DataFrame) -> DataFrame:
+    """The statements with ``line``, their N-Triples form, and ``valid``: whether they have one.
+
+    A line is valid when its IRIs are and ``classify_lines`` reads the same statement back from
+    it; a literal with both language and datatype, for instance, has no such line.
+    """
+    literal = F.col("obj")
+    for char, escape in (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r")):
+        literal = F.replace(literal, F.lit(char), F.lit(escape))
+
+    def iri(c: str) -> Column:
+        return F.concat(F.lit("<"), F.col(c), F.lit(">"))
+
+    obj = (
+        F.when(F.col("obj_kind") == "iri", iri("obj"))
+        .when(F.col("obj_kind") == "bnode", F.col("obj"))
+        .otherwise(
+            F.concat(
+                F.lit('"'),
+                literal,
+                F.lit('"'),
+                F.coalesce(F.concat(F.lit("@"), F.col("lang")), F.lit("")),
+                F.coalesce(F.concat(F.lit("^^"), iri("datatype")), F.lit("")),
+            )
+        )
+    )
+    subj = F.when(F.col("subj").startswith("_:"), F.col("subj")).otherwise(iri("subj"))
+    statement = F.struct(*TRIPLE_COLUMNS)
+    written = triples.select(statement.alias("statement"), F.concat_ws(" ", subj, iri("pred"), obj, F.lit(".")).alias("line"))
+    iris = [
+        F.when(~F.col("statement.subj").startswith("_:"), F.col("statement.subj")),
+        F.col("statement.pred"),
+        F.when(F.col("statement.obj_kind") == "iri", F.col("statement.obj")),
+        F.col("statement.datatype"),
+    ]
+    sound = ~F.concat_ws("", *iris).rlike(_NOT_IN_IRI)
+    same = (F.col("status") == "parsed") & F.col("statement").eqNullSafe(statement)
+    return classify_lines(written).select("statement.*", "line", (sound & same).alias("valid"))
