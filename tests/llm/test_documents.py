@@ -81,6 +81,9 @@ def test_repeated_lines(spark, odd_docs, no_docs):
     table = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in docs], SCHEMA)
     found = {r.doc_id: (r.text, r.removed_lines) for r in lines.drop_repeated_lines(table).collect()}
     assert found == {1: (docs[0][1], 0), 2: ("x\ny", 3), 3: ("r\nr\nr", 4), 4: ("", 3), 5: ("a\nb", 0), 6: ("", 2)}
+    blank = [(1, "a\r\n\r\n\r\n\r\nb"), (2, "c\r\n\r\n\t\r\n\r\n\r\n\r\nd")]
+    kept = lines.drop_repeated_lines(spark.createDataFrame([(i, t, "en", "a", 0) for i, t in blank], SCHEMA))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == blank
     # The text of document 3 comes again as document 4, which two equal rows hold.
     expected = Counter("" if r[0] == 4 else r[1] for r in ODD)
     assert Counter(r.text for r in lines.drop_repeated_lines(odd_docs).collect()) == expected
@@ -145,6 +148,10 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark, odd_docs, no_docs):
         assert sorted(slots) == list(range(len(slots)))
     assert rows.groupby("text_hash")["shard"].nunique().max() == 1
     assert shards.add_shard(odd_docs, 3).count() == len(ODD)
+    # Names that begin alike are told apart.
+    alike = [(i, f"text {i:04}", "en", f"encyclopedia_{'ab'[i % 2]}", 0) for i in range(400)]
+    found = shards.add_shard(spark.createDataFrame(alike, SCHEMA), 2).groupBy("shard").agg(F.collect_set("source").alias("s"))
+    assert sorted(len(r.s) for r in found.collect()) == [1, 1]
     assert shards.shard_documents(no_docs, 3).count() == 0
 
 
@@ -242,6 +249,8 @@ def test_language_of_held_out_documents(spark, odd_docs, no_docs):
     odd = {r.doc_id: r.lang_pred for r in language.identify(odd_docs, network).collect()}
     assert [odd[i] for i in (1, 2, 6, 7)] == ["und"] * 4 and odd[5] != "und"
     assert language.drop_undetermined(odd_docs, network).count() == len(ODD) - 4
+    signs = spark.createDataFrame([(1, "½ ² ① 7"), (2, "½ x")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language.identify(signs, network).orderBy("doc_id").collect()] == [True, False]
     assert language.train(no_docs) is None and language.identify(no_docs, None).count() == 0
 
 

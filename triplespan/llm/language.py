@@ -7,7 +7,6 @@ here by backpropagation through time on a bounded sample of labelled segments.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,11 @@ STEPS = 240
 _BATCH = 192
 _BLOCK = 2048
 _SPAN = 1600
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    """Whether a text holds a letter; number signs such as ½ and ① are none."""
+    return any(map(str.isalpha, text or ""))
 
 
 def segments(text: bytes) -> np.ndarray:
@@ -169,7 +172,10 @@ class ByteNetwork:
 
 def train(labelled: DataFrame) -> ByteNetwork | None:
     """A network fitted on text segments of about ``SAMPLE`` documents of each language of
-    ``labelled`` (text, lang); None when no text with a language is there."""
+    ``labelled`` (text, lang); None when no text with a language is there.
+
+    It learns from one span of at most ``_SPAN`` characters of each of these texts; however many
+    copies a text has, it counts once."""
     usable = labelled.filter("lang is not null and length(text) > 0")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
@@ -179,7 +185,7 @@ def train(labelled: DataFrame) -> ByteNetwork | None:
         chosen = chosen | ((F.col("lang") == lang) & in_bounded_sample(F.col("text"), rows, SAMPLE))
     # A span from anywhere in the text, by its hash.
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _SPAN, F.lit(0)) + 1).cast("int") + 1
-    sample = usable.filter(chosen).select("lang", F.substring("text", start, F.lit(_SPAN)).alias("text")).toPandas()
+    sample = usable.filter(chosen).select("lang", F.substring("text", start, F.lit(_SPAN)).alias("text")).distinct().toPandas()
     sample = sample.sort_values(["lang", "text"])
     languages = sorted(sizes)
     cut = [segments(t.encode()) for t in sample["text"]]
@@ -207,7 +213,7 @@ def label(text: Column, network: ByteNetwork | None) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = np.array([*network.languages, UNDETERMINED], dtype=object)
         for batch in batches:
-            texts = [t.encode() if t and _LETTER.search(t) else b"" for t in batch]
+            texts = [t.encode() if has_letter(t) else b"" for t in batch]
             pooled = network.pooled(texts)
             best = np.where([bool(t) for t in texts], pooled.argmax(axis=1), len(names) - 1)
             yield pd.DataFrame({"lang_pred": names[best], "score": np.clip(pooled.max(axis=1), 0.0, 1.0)})
@@ -227,8 +233,8 @@ def drop_undetermined(docs: DataFrame, network: ByteNetwork | None) -> DataFrame
     if network is None:
 
         @F.pandas_udf("boolean")
-        def has_letter(texts: pd.Series) -> pd.Series:
-            return pd.Series([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+        def kept(texts: pd.Series) -> pd.Series:
+            return pd.Series([has_letter(t) for t in texts], dtype=bool)
 
-        return docs.filter(has_letter("text"))
+        return docs.filter(kept("text"))
     return docs.filter(label(F.col("text"), network)["lang_pred"] != UNDETERMINED)

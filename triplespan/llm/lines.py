@@ -29,7 +29,7 @@ def _windows(docs: DataFrame) -> DataFrame:
         docs.filter("text is not null")
         .select("doc_id", "version", lines.alias("lines"))
         .select("doc_id", "version", F.explode(F.transform(starts, hashed)).alias("w"), "lines")
-        .filter(F.trim(F.array_join(F.slice("lines", F.col("w.at") + 1, WINDOW), "")) != "")
+        .filter(F.array_join(F.slice("lines", F.col("w.at") + 1, WINDOW), "").rlike(r"[^\p{IsWhite_Space}]"))
         .select("doc_id", "version", "w.at", "w.high", "w.low")
     )
 

@@ -50,9 +50,9 @@ class Node:
         return F.when(self.key() < F.lit(self.cut), left.leaf()).otherwise(right.leaf())
 
 
-def _as_number(text: Column) -> Column:
-    """Number that sorts strings by their first six bytes; 0 for null."""
-    return F.coalesce(F.conv(F.rpad(F.hex(F.substring(F.encode(text, "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double"), F.lit(0.0))
+def _as_number(name: Column) -> Column:
+    """Place of a name along its dimension: its hash, as names have no distances; 0 for null."""
+    return F.when(name.isNull(), 0.0).otherwise(F.xxhash64(name).bitwiseAND(F.lit((1 << 48) - 1)).cast("double"))
 
 
 def points(docs: DataFrame, shards: int) -> DataFrame:
