@@ -7,10 +7,11 @@ import math
 import duckdb
 import pytest
 
-from triplespan.operators import graph, mining, pages, stats
+from triplespan.operators import graph, mining, pages, rules, stats
 from triplespan.plans import jobs
 
 CASES = {
+    "mine_graph_rules": rules.GRAPH_RULES_SQL,
     "subjects_with_property": graph.SUBJECTS_WITH_PROPERTY_SQL,
     "pick_label": graph.PICK_LABEL_SQL,
     "node_types": graph.NODE_TYPES_SQL,

@@ -22,6 +22,7 @@ from triplespan.operators import ranking
 from triplespan.operators.linking import mention_outcomes, suggested_relations
 from triplespan.operators.patterns import SAME_BIRTH_PLACE, Pattern, match_patterns
 from triplespan.operators.phrases import relation_phrases
+from triplespan.operators.rules import graph_rules, rule_links
 from triplespan.plans.extraction import EntityPlan, RelationPlan, Splitter
 from triplespan.session import export_folder, run_folder
 from triplespan.sources import ntriples as NT
@@ -232,6 +233,17 @@ def rank_nodes(spark: SparkSession, base: str) -> DataFrame:
     return ranking.rank_nodes(ranking.links(store(spark, base)))
 
 
+def mine_graph_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Rules such as: who was born in a place has the nationality of its country."""
+    out = run_folder(spark, "mine_graph_rules")
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    return graph_rules(rule_links(store(spark, base)), stage)
+
+
 # ---- dictionary and matching stages ------------------------------------------------------
 
 
