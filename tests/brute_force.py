@@ -379,3 +379,74 @@ class Mentions:
                                 why = "overlap", min(over)[2][0]
                             out |= {(s, number, st, en, *node, rel, *why) for rel in self.group.meaningful[s][node]}
         return out
+
+    def repeated(self) -> set[tuple]:
+        out = set()
+        for s, sents in self.texts.items():
+            forms: dict[str, tuple] = {}
+            for number, (toks, kept) in enumerate(sents, 1):
+                full = {st: (en, node) for st, en, node in kept}
+                taken = {i for st, en, _ in kept for i in range(st, en + 1)}
+                found = []
+                for st in range(1, len(toks) + 1):
+                    if st in full:
+                        name = [t.lower() for t in toks[st - 1 : full[st][0]]]
+                        name = name[1:] if name[0] in ("the", "a", "an") else name
+                        for k in range(1, len(name) + 1):
+                            for part in (name[:k], name[-k:]):
+                                forms[" ".join(part)] = (*full[st][1], number, st)
+                    for en in range(st, len(toks) + 1):
+                        if en in taken:
+                            break
+                        source = forms.get(" ".join(toks[st - 1 : en]).lower())
+                        if source:
+                            found.append((st, en, source))
+                out |= {(s, number, st, en, *source) for st, en, source in _resolve(found)}
+        return out
+
+
+class Pairs:
+    """Pairs of mentions in the sentences of all texts, and the facts that join them."""
+
+    def __init__(self, lines: list[str], store: list[tuple]):
+        dump = {t for t in map(parse_line, lines) if t not in (None, "reject")}
+        picked: dict[tuple, list] = {}
+        for t in {t for t in store if t[1] == LABEL} | {t for t in dump if t[1] == ABSTRACT}:
+            picked.setdefault(t[:2], []).append((t[2], t[4], t[5], t[3]))
+        picked = {k: _pick(rows) for k, rows in picked.items()}
+        replaced = {t[0] for t in dump if t[1] == ABSTRACT}
+        self.facts: dict[tuple, set] = {}
+        for t in {t for t in store if t[1] != ABSTRACT or t[0] not in replaced} | dump:
+            if t[1] not in (LINK, SEE_ALSO) and picked.get(t[:2]) != (t[2], t[4], t[5], t[3]):
+                self.facts.setdefault((t[0], t[2:]), set()).add(local_name(t[1]))
+        gazetteer = Mentions(lines, store).gazetteer
+        self.seen = []  # (tokens, left mention, right mention, forward, head, tail)
+        for (_, pred), row in picked.items():
+            for toks, kept in _matches(row[0], gazetteer) if pred == ABSTRACT else ():
+                for a in kept:
+                    for b in kept:
+                        if a[0] < b[0]:
+                            self.seen += [(toks, a, b, True, a[2], b[2]), (toks, a, b, False, b[2], a[2])]
+
+    def relations(self) -> list[tuple]:
+        out = []
+        for toks, (st, en, _), (st2, en2, _), forward, head, tail in self.seen:
+            parts = toks[: st - 1], toks[st - 1 : en], toks[en : st2 - 1], toks[st2 - 1 : en2], toks[en2:]
+            for relation in self.facts.get((head[0], tail), ()) if head[1] != "literal" else ():
+                out.append((*map(" ".join, parts), relation, forward, head[0], tail[0]))
+        return out
+
+    def unknown(self) -> set[tuple]:
+        patterns: dict[tuple, set] = {}
+        times: dict[tuple, int] = {}
+        for toks, a, b, forward, head, tail in self.seen:
+            if head[1] == tail[1] == "iri" and head[0] != tail[0]:
+                patterns.setdefault((" ".join(toks[a[1] : b[0] - 1]).lower(), forward), set()).add((head[0], tail))
+                times[head[0], tail] = times.get((head[0], tail), 0) + 1
+        best: dict[tuple, tuple] = {}
+        for pairs in patterns.values():
+            for relation in {r for p in pairs for r in self.facts.get(p, ())}:
+                share = sum(relation in self.facts.get(p, ()) for p in pairs) / len(pairs)
+                for p in pairs - self.facts.keys():
+                    best[p] = min(best.get(p, (0.0, "")), (-share, relation))
+        return {(head, tail[0], relation, -less, times[head, tail]) for (head, tail), (less, relation) in best.items()}

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
-from brute_force import Mentions
+from brute_force import Mentions, Pairs
 from test_extraction import TRIPLE, O, R, _abstract, _label, _rel, _tables
 
 from triplespan.operators.linking import mention_outcomes, suggested_relations
+from triplespan.operators.pairs import new_facts, pair_relations, pair_sightings
 from triplespan.plans import jobs
 from triplespan.plans.extraction import RelationPlan
-from triplespan.session import run_folder
+from triplespan.session import export_folder, run_folder
 from triplespan.sources.ntriples import parse_triples
+from triplespan.sources.versions import current
 
 TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
 
@@ -71,3 +75,51 @@ def test_ambiguous_names(spark):
 def test_small_tables(spark, data_root, folder):
     base = f"{data_root}/{folder}"
     _check(jobs._plan(spark, base), Mentions(*_tables(base)))
+
+
+def _check_pairs(plan: RelationPlan, rules: Pairs) -> None:
+    rows = [tuple(r) for r in pair_relations(plan.pairs, plan.facts, plan.all_sentences).collect()]
+    assert Counter(rows) == Counter(rules.relations())
+    sightings = plan._stage("sightings", pair_sightings(plan.pairs, plan.all_sentences))
+    found = [tuple(r) for r in new_facts(sightings, plan.facts).collect()]
+    assert len(found) == len(set(found)) and set(found) == rules.unknown()
+
+
+def test_short_names_and_pairs(spark):
+    lines = [
+        _abstract("Ann", "Ann Lee studied at The University of Minnesota. Minnesota liked Lee. The University of Bern is old. A university of Ann."),
+        _abstract("Bo", "Lee came first. Bo Lee met Ann Lee in Bern, and Lee sang. Bo Lee met Cy Lee."),
+        _abstract("Cy", "Bern is in 1990. Cy Lee met Ann Lee. Cy Lee met Ann Lee. Cy Lee met Bo Lee."),
+        _abstract("Nobody", "Bo Lee met Ann Lee in 1990."),
+    ]
+    names = {"Ann": "Ann Lee", "Bo": "Bo Lee", "Cy": "Cy Lee", "UM": "The University of Minnesota", "UB": "University of Bern", "Bern": "Bern"}
+    store = [_label(node, name) for node, name in names.items()]
+    store += [_rel("Ann", "school", "UM"), _rel("Ann", "school", "UB"), _rel("Bo", "friend", "Ann"), _rel("Bo", "spouse", "Ann")]
+    store += [_rel("Cy", "home", "Bern"), _rel("Ann", "friend", "Ann"), (R + "Cy", O + "born", "1990", "literal", None, None)]
+    store += [(R + "Bo", O + "born", "1990", "literal", None, None), (R + "Bo", O + "age", "1990", "literal", "en", None)]
+    dump = parse_triples(spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string"))
+    plan = RelationPlan(spark.createDataFrame(store + store[:5], TRIPLE), dump, workdir=run_folder(spark, "test"))
+    repeated = [tuple(r) for r in plan.repeated.collect()]
+    assert len(repeated) == len(set(repeated)) and set(repeated) == Mentions(lines, store).repeated()
+    assert {(r[1], r[2], r[4]) for r in repeated if r[0] == R + "Bo"} == {(2, 10, R + "Ann")}
+    rules = Pairs(lines, store)
+    assert rules.relations() and rules.unknown()
+    _check_pairs(plan, rules)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_short_names_and_pairs_of_small_tables(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    tables = _tables(base)
+    plan = jobs._plan(spark, base)
+    repeated = [tuple(r) for r in plan.repeated.collect()]
+    assert len(repeated) == len(set(repeated)) and set(repeated) == Mentions(*tables).repeated()
+    _check_pairs(plan, Pairs(*tables))
+
+
+def test_pairs_from_text_files(spark, sf001):
+    rows = jobs.extract_pair_relations(spark, sf001)
+    assert Counter(map(tuple, rows.collect())) == Counter(Pairs(*_tables(sf001)).relations())
+    export = current(spark, export_folder(spark, "extract_pair_relations"))
+    written = spark.read.csv(export, sep="\t", header=True, multiLine=True)
+    assert written.columns == rows.columns and written.count() == rows.count()

@@ -28,6 +28,8 @@ from triplespan.operators import graph as G
 from triplespan.operators import linking as L
 from triplespan.operators import matching as M
 from triplespan.operators.pages import subject_batches
+from triplespan.operators.pairs import known_facts, mention_pairs
+from triplespan.operators.repeats import repeated_mentions
 from triplespan.session import run_folder
 from triplespan.vocab import DEFAULT, PAGE_SIZE, TRIPLE_COLUMNS, Vocab
 
@@ -238,6 +240,34 @@ class RelationPlan:
         kept = self._stage("kept", self.kept)
         return self._stage("shadowed", L.shadowed_relations(self._stage("related_mentions", mentions), kept))
 
+    @cached_property
+    def repeated(self) -> DataFrame:
+        """Mentions by a part of a name that the text gave in full before."""
+        full = self._stage("full_mentions", self.kept)
+        return repeated_mentions(self.sentences, full, self._stage, self.max_window)
+
+    # ---- pairs of mentions ---------------------------------------------------------------
+    @cached_property
+    def all_sentences(self) -> DataFrame:
+        """Sentences of every text of the dump, those of subjects without relations included."""
+        texts = G.pick_abstract(self.dump, self.vocab).withColumn("scope", F.lit(""))
+        return self._stage("all_sentences", M.with_sentence_ids(self.splitter(texts)))
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """Any two mentions of one sentence, in both directions."""
+        found = M.match_candidates(
+            self.all_sentences, self.gazetteer, self.max_window, lambda name, df: self._stage(f"all_{name}", df)
+        )
+        return mention_pairs(self._stage("all_mentions", M.resolve_overlaps(found)))
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """Relations of the store with the dump's statements merged in."""
+        statements = G.store_abstract_upsert(self.store, self.dump, self.vocab)
+        picks = G.picked_rows(G.pick_label(self.store, self.vocab), G.pick_abstract(self.dump, self.vocab), self.vocab)
+        return self._stage("facts", known_facts(statements, picks, self.vocab))
+
     # ---- report ------------------------------------------------------------------------
     def metrics(self) -> DataFrame:
         """One-row run report with exact counts (no accumulators, so retries never count

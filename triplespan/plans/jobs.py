@@ -20,6 +20,7 @@ from triplespan.operators import stats as S
 from triplespan.operators import pages as P
 from triplespan.operators import ranking
 from triplespan.operators.linking import mention_outcomes, suggested_relations
+from triplespan.operators.pairs import PAIR_COLUMNS, new_facts, pair_relations, pair_sightings
 from triplespan.operators.patterns import SAME_BIRTH_PLACE, Pattern, match_patterns
 from triplespan.operators.phrases import relation_phrases
 from triplespan.operators.rules import graph_rules, rule_links
@@ -324,6 +325,11 @@ def relation_losses(spark: SparkSession, base: str) -> DataFrame:
     return mention_outcomes(p.spans, p.shadowed)
 
 
+def link_repeated_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Later mentions of an entity by the beginning or end of the name it was given before."""
+    return _plan(spark, base, job="link_repeated_mentions").repeated
+
+
 def split_context(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).contexts.select(
         "subj", "sent_id", "st", "relation", "left", F.col("entity_tokens").alias("entity"), "right"
@@ -424,6 +430,36 @@ def mine_relation_phrases(spark: SparkSession, base: str, splitter: Splitter = M
     return mine_phrases(spark, export)
 
 
+def extract_pairs_from_text(
+    spark: SparkSession, dump_files: str | list[str], triples: DataFrame, export: str, splitter: Splitter = M.sentence_table
+) -> DataFrame:
+    """Extract the corpus of related pairs from N-Triples text files and a triple table.  It is
+    written as tab-separated text to the folder ``export``, where it replaces the one before."""
+    out = run_folder(spark, "extract_pairs")
+    loaded = load_dump(spark, spread(NT.read_dump_text(spark, dump_files)), f"{out}/load")
+    plan = RelationPlan(triples, loaded["triples"], workdir=out, splitter=splitter)
+    pair_relations(plan.pairs, plan.facts, plan.all_sentences).select(*PAIR_COLUMNS).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    publish(spark, export, lambda path: write_tsv(rows, path))
+    return rows
+
+
+def extract_pair_relations(spark: SparkSession, base: str, splitter: Splitter = M.sentence_table) -> DataFrame:
+    """Every two mentions of one sentence that a fact joins, with the words around them."""
+    files = f"{run_folder(spark, 'extract_pair_relations')}/dump"
+    lines(spark, base).select("line").write.text(files)
+    return extract_pairs_from_text(spark, files, store(spark, base), export_folder(spark, "extract_pair_relations"), splitter)
+
+
+def discover_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of entities that the store does not join, with the relation that the words between
+    them signal."""
+    p = _plan(spark, base, job="discover_facts")
+    sightings = f"{p.workdir}/sightings"
+    pair_sightings(p.pairs, p.all_sentences).write.parquet(sightings)
+    return new_facts(spark.read.parquet(sightings), p.facts)
+
+
 def classify_relations(spark: SparkSession, base: str) -> DataFrame:
     """Relation of each mention in the texts of every fifth subject, foretold from its text by a
     model learned from the others.  The model and its accuracy per relation are saved in the
