@@ -99,7 +99,10 @@ def test_benchmark_items(spark, odd_docs, no_docs):
     found = {(r.doc_id, r.item_id, r.start) for r in benchmarks.find_items(table, items).collect()}
     # One changed word of 40 changes 5 of 36 shingles: 31 / 41 is below the similarity.
     assert found == {(10, 1, 2)}
-    assert benchmarks.drop_contaminated(table, items).count() == table.count() - 1
+    # Without an id, a document goes by its own text only.
+    more = table.unionByName(table.filter("doc_id = 10").withColumn("doc_id", F.lit(None).cast("long")))
+    kept = benchmarks.drop_contaminated(more, items)
+    assert kept.count() == table.count() - 1 and kept.filter("doc_id is null").count() == 1
     assert benchmarks.find_items(no_docs, items).count() == 0
 
 
@@ -248,7 +251,9 @@ def test_language_of_held_out_documents(spark, odd_docs, no_docs):
     assert all(found[i] == k for i, _, k, _, _ in rows[80:])
     odd = {r.doc_id: r.lang_pred for r in language.identify(odd_docs, network).collect()}
     assert [odd[i] for i in (1, 2, 6, 7)] == ["und"] * 4 and odd[5] != "und"
-    assert language.drop_undetermined(odd_docs, network).count() == len(ODD) - 4
+    kept = language.drop_undetermined(odd_docs.withColumn("lang", F.expr("nullif(lang, 'de')")), network)
+    assert kept.columns == odd_docs.columns and kept.count() == len(ODD) - 4
+    assert all(r.lang == "en" if r.doc_id else r.lang in ("one", "two") for r in kept.collect())
     signs = spark.createDataFrame([(1, "½ ² ① 7"), (2, "½ x")], "doc_id long, text string")
     assert [r.lang_pred == "und" for r in language.identify(signs, network).orderBy("doc_id").collect()] == [True, False]
     assert language.train(no_docs) is None and language.identify(no_docs, None).count() == 0

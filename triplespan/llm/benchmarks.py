@@ -64,14 +64,14 @@ def _differing(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n)
 
 
-def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(doc_id, item_id, similarity, start): every benchmark item that a document contains.
+def _version() -> Column:
+    """What tells documents apart: their id and text."""
+    return F.xxhash64("doc_id", "text")
 
-    ``items`` has item_id and text.  ``start`` is the word of the document at which the most
-    similar window begins, counted from 0; the first of equal ones counts.  Words are runs of
-    letters and digits, compared without case.  Null texts, and texts and items of fewer than
-    five words, match nothing.  Repeated rows give one result; a null id is an id of its own.
-    """
+
+def _matches(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc, doc_id, item_id, start, similarity): the windows of documents that match an item;
+    ``doc`` is the ``_version``."""
     parsed = items.select("item_id", words(F.col("text")).alias("tokens")).filter(F.size("tokens") >= SHINGLE)
     known = staged(
         parsed.distinct()
@@ -83,7 +83,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     if anchors.count() <= SENT_TO_TASKS:
         anchors = F.broadcast(anchors)
 
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
+    texts = docs.select(_version().alias("doc"), "doc_id", "text")
     tokens = texts.select("doc", words(F.col("text")).alias("tokens")).filter(F.size("tokens") >= SHINGLE)
     laid = (
         tokens.select("doc", F.size("tokens").alias("length"), F.posexplode(_shingles(F.col("tokens"))).alias("at", "h"))
@@ -99,9 +99,9 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     windows = (
         texts.join(places.hint("merge"), "doc")
-        .select("doc_id", "places", words(F.col("text")).alias("tokens"))
-        .select("doc_id", F.explode(F.transform("places", content)).alias("w"))
-        .select("doc_id", "w.start", "w.n", _shingles(F.col("w.tokens")).alias("window"))
+        .select("doc", "doc_id", "places", words(F.col("text")).alias("tokens"))
+        .select("doc", "doc_id", F.explode(F.transform("places", content)).alias("w"))
+        .select("doc", "doc_id", "w.start", "w.n", _shingles(F.col("w.tokens")).alias("window"))
         .select("*", _simhash(F.col("window")).alias("print"))
     )
     blocks = windows.select("*", F.posexplode("print").alias("block", "value"))
@@ -112,8 +112,21 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         blocks.join(of_items, ["n", "block", "value"])
         .filter(agreeing == F.col("block") + 1)
         .filter(_differing(F.col("print"), F.col("item_print")) <= RADIUS)
-        .select("doc_id", "item_id", "start", _similarity(F.col("window"), F.col("item")).alias("similarity"))
+        .select("doc", "doc_id", "item_id", "start", _similarity(F.col("window"), F.col("item")).alias("similarity"))
         .filter(F.col("similarity") >= SIMILARITY)
+    )
+
+
+def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, item_id, similarity, start): every benchmark item that a document contains.
+
+    ``items`` has item_id and text.  ``start`` is the word of the document at which the most
+    similar window begins, counted from 0; the first of equal ones counts.  Words are runs of
+    letters and digits, compared without case.  Null texts, and texts and items of fewer than
+    five words, match nothing.  Repeated rows give one result; a null id is an id of its own.
+    """
+    return (
+        _matches(docs, items)
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("similarity", -F.col("start"))).alias("best"))
         .select("doc_id", "item_id", "best.similarity", (-F.col("best.col2")).alias("start"))
@@ -121,6 +134,6 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
-    found = staged(find_items(docs, items).select("doc_id").distinct(), "contaminated")
-    return docs.join(found.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that contain a benchmark item, those without an id included."""
+    found = staged(_matches(docs, items).select("doc").distinct(), "contaminated")
+    return docs.join(found.hint("merge"), _version() == found["doc"], "left_anti").select(*docs.columns)

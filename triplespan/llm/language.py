@@ -218,7 +218,8 @@ def label(text: Column, network: ByteNetwork | None) -> Column:
             best = np.where([bool(t) for t in texts], pooled.argmax(axis=1), len(names) - 1)
             yield pd.DataFrame({"lang_pred": names[best], "score": np.clip(pooled.max(axis=1), 0.0, 1.0)})
 
-    return run(text)
+    # A filter on the result would otherwise run the network a second time.
+    return run.asNondeterministic()(text)
 
 
 def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
@@ -227,9 +228,10 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
-    """``docs`` without the documents whose language cannot be determined.
+    """``docs`` without the documents whose language cannot be determined.  Where ``lang`` is
+    missing, it is filled with the predicted language.
 
-    Without a trained network these are null texts and texts without a letter."""
+    Without a trained network, only null texts and texts without a letter go, and ``lang`` stays."""
     if network is None:
 
         @F.pandas_udf("boolean")
@@ -237,4 +239,7 @@ def drop_undetermined(docs: DataFrame, network: ByteNetwork | None) -> DataFrame
             return pd.Series([has_letter(t) for t in texts], dtype=bool)
 
         return docs.filter(kept("text"))
-    return docs.filter(label(F.col("text"), network)["lang_pred"] != UNDETERMINED)
+    predicted = F.col("found.lang_pred")
+    columns = [F.coalesce("d.lang", predicted).alias(c) if c == "lang" else F.col(f"d.`{c}`") for c in docs.columns]
+    labelled = docs.select(F.struct("*").alias("d"), label(F.col("text"), network).alias("found"))
+    return labelled.filter(predicted != UNDETERMINED).select(*columns)
