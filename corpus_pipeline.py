@@ -15,7 +15,8 @@ from triplespan.llm.jobs import LENGTH_DOMAIN, TARGET_WEIGHTS
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined, such as those without a letter."""
+    """Drop documents whose language cannot be determined, such as those without a letter, and
+    fill in missing languages, by which the mixture is weighted."""
     return language.drop_undetermined(docs, language.train(docs))
 
 
