@@ -183,35 +183,58 @@ def test_exchange_clustering_and_probabilities(spark, odd_docs, no_docs):
     pairs[np.ix_([3, 4, 5], [0, 1, 2])] = 50
     member = perplexity.exchange(pairs, classes=2)
     assert len(set(member[:3])) == len(set(member[3:])) == 1 and member[0] != member[3]
-    assert np.allclose((10 ** perplexity.transitions(pairs, member)).sum(axis=1), 1)
-    train = odd_docs.filter("doc_id != 5")
+    assert np.allclose(perplexity.transitions(pairs).sum(axis=1), 1)
     words = [[*(r[1] or "").lower().split(), None] for r in ODD if r[0] not in (5, None)]
     counts = Counter(w for text in words for w in text)
     total = counts.total() + len(counts) + 1
-    for r in perplexity.score_texts(odd_docs, train).filter("doc_id != 5").collect():
+    for r in perplexity.score_texts(odd_docs, F.col("doc_id") != 5).filter("doc_id != 5").collect():
         text = next([*(o[1] or "").lower().split(), None] for o in ODD if o[0] == r.doc_id)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / total) for w in text))
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(text), len(text), counts.total())
-    assert perplexity.score_texts(no_docs, no_docs).count() == 0
-
-
-def test_every_word_gets_its_class_by_exchange(spark, monkeypatch):
-    monkeypatch.setattr(perplexity, "CLASSES", 4)
-    monkeypatch.setattr(perplexity, "FREQUENT", 20)
+    assert perplexity.score_texts(odd_docs, F.lit(None)).count() == len(ODD)
+    assert perplexity.score_texts(no_docs, F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("common", [30, 1000])
+def test_class_model_equals_plain_version(spark, monkeypatch, common):
+    """Classes split words of two kinds that take turns, whose endings tell nothing; scores are
+    those of a plain bigram model over the same classes, and probabilities of words sum to 1."""
+    for name, value in (("CLASSES", 4), ("FREQUENT", 20), ("COMMON", common)):
+        monkeypatch.setattr(perplexity, name, value)
+    made = []
+    monkeypatch.setattr(perplexity, "cluster", lambda *a, of=perplexity.cluster: made.append(of(*a)) or made[-1])
     rng = np.random.default_rng(5)
-    # Words of two kinds take turns; their endings tell nothing.
     texts = [" ".join(f"{'pq'[k % 2]}{rng.zipf(1.3) % 400}end" for k in range(100)) for _ in range(300)]
-    words = sorted({w for t in texts for w in t.split()}, key=lambda w: (-sum(t.split().count(w) for t in texts[:50]), w))
-    table = spark.createDataFrame([(bytearray(t.encode()),) for t in texts], "text binary")
-    for common in (30, len(words)):
-        known = {w.encode(): i for i, w in enumerate(words[:common], 1)}
-        found = perplexity.cluster(perplexity.numbered(table, known), common)
-        classes = {r["word"]: r["class"] for r in found.others.collect()}
-        number = {w: int(perplexity.Numbers(known).sequence(w.encode())[1]) for w in words}
-        of = {w: classes[n] if n < 0 else int(found.member[n]) for w, n in number.items()}
-        kinds = [{of[w] for w in words if w[0] == kind} for kind in "pq"]
-        assert len(classes) == len(words) - common and not kinds[0] & kinds[1]
-        assert found.table.sum() == 300 * 101
+    rows = [(i, t, "en", "a", 0) for i, t in enumerate([*texts, "p1end new p2end other other", ""])]
+    found = {r.doc_id: r for r in perplexity.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") < 300).collect()}
+
+    member, table = made[0]
+    counts = Counter(w for t in texts for w in t.split())
+    top = sorted(counts, key=lambda w: (-counts[w], w))[:common]
+    numbers = perplexity.Numbers({w.encode(): i for i, w in enumerate(top, 1)}, common + 1)
+    of = {w: int(member[numbers[w.encode()]]) for w in counts} | {None: int(member[0])}
+    assert not {of[w] for w in counts if w[0] == "p"} & {of[w] for w in counts if w[0] == "q"}
+    plain = Counter((of[a], of[b]) for t in texts for a, b in zip([None, *t.split()], [*t.split(), None]))
+    assert {(a, b): n for a in range(4) for b in range(4) if (n := table[a, b])} == plain
+
+    counts[None] = 300
+    tokens, kinds = Counter(), Counter(of.values())
+    for w, n in counts.items():
+        tokens[of[w]] += n
+    follow = perplexity.transitions(table)
+
+    def probability(before: str | None, word: str | None) -> float:
+        row = follow[of.get(before, 4)]
+        classes = [of[word]] if word in of else range(4)
+        return sum(row[c] * (counts[word] + 1) / (tokens[c] + kinds[c] + 1) for c in classes)
+
+    for before in (None, "p1end", "new"):
+        assert sum(probability(before, w) for w in [*of, "new"]) == pytest.approx(1)
+    for i, text, *_ in rows:
+        words = text.split()
+        expected = sum(math.log10(probability(a, b)) for a, b in zip([None, *words], [*words, None]))
+        assert found[i].score == pytest.approx(expected)
+        assert found[i].n_known == sum(w in of for w in [*words, None])
 
 
 def test_toxicity_on_held_out_documents(spark, odd_docs, no_docs):

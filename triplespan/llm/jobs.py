@@ -96,7 +96,7 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a class model learned from six of seven folds."""
     docs = documents(spark, tables_dir)
     held_out = fold(7) == 2
-    scored = perplexity.score_texts(docs, docs.filter(~held_out))
+    scored = perplexity.score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 

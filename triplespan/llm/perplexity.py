@@ -6,18 +6,18 @@ times that of the word within its class.  The most frequent words are exchanged
 From there on sweeps over all training words move each word to the class under which it fits
 the classes around it best, as long as the likelihood rises.
 
-Words, their counts and their classes stay distributed.  Tasks hold those of common words, a
-bounded number; all other words meet theirs in joins, with the same result.
+All words take part in the sweeps.  Common words have a number each; any other word has one of
+``PLACES`` places by its hash, and words at one place share a class.  So the classes are a table
+of fixed size, whatever the size of the vocabulary.  Counts of words are exact: those of common
+words are sent to the tasks, a bounded number, and all others meet theirs in a join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -28,9 +28,12 @@ from triplespan.llm.common import staged
 CLASSES = 40
 # Words that are exchanged one by one before all words are.
 FREQUENT = 1200
-# Words that every task knows by number.
+# Words that have a number of their own.
 COMMON = 50_000
-SWEEPS = 4
+PLACES = 1 << 24
+# Parts in which the classes of all numbers are worked out.
+RANGES = 1024
+SWEEPS = 3
 DISCOUNT = 0.75
 _KEPT = 400_000
 
@@ -40,94 +43,91 @@ def tokens_of(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-class Numbers:
-    """Numbers of words: 0 ends a document, common words have positive numbers, and any other
-    word has a negative one, made of its hash."""
+def hash_of(word: bytes) -> int:
+    """The hash that Spark's ``xxhash64`` gives, unsigned."""
+    return xxhash.xxh64_intdigest(word, 42)
 
-    def __init__(self, common: dict[bytes, int]):
-        self.common = common
-        self.known: dict[bytes, int] = {}
 
-    def sequence(self, text: bytes | None) -> np.ndarray:
-        """The numbers of the words of a text, with an end before and after them."""
-        words, known = tokens_of(text), self.known
-        if len(known) > _KEPT:
-            known.clear()
-        for w in set(words):
-            if w not in known:
-                known[w] = self.common.get(w) or -1 - (xxhash.xxh64_intdigest(w) >> 1)
-        return np.array([0, *(known[w] for w in words), 0], dtype=np.int64)
+class Numbers(dict):
+    """Numbers of words: 0 ends a document, common words follow, and from ``places`` on all others."""
+
+    def __init__(self, common: dict[bytes, int], places: int):
+        super().__init__(common)
+        self.common, self.places = common, places
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > _KEPT:
+            self.clear()
+            self.update(self.common)
+        self[word] = number = self.places + hash_of(word) % PLACES
+        return number
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) of all words of the column ``text`` (binary)."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for b in batches:
-            for text in b["text"]:
-                counts.update(tokens_of(text))
+            for text in b.column("text"):
+                counts.update(tokens_of(text.as_py()))
                 if len(counts) > _KEPT:
-                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                    yield rows(counts)
                     counts.clear()
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+        yield rows(counts)
 
-    return texts.select("text").mapInPandas(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def numbered(texts: DataFrame, common: dict[bytes, int]) -> DataFrame:
-    """The words of each text: ``common``, their numbers with -1 for words that are not common,
-    and ``others``, the numbers of those."""
-    shared = texts.sparkSession.sparkContext.broadcast(common)
+def numbered(docs: DataFrame, common: dict[bytes, int]) -> DataFrame:
+    """``docs`` with its column ``text`` (binary, the last one) replaced by ``words``, the numbers of
+    its words and of the end as 32-bit integers, and ``rare``, the hashes of words not common."""
+    kept = docs.columns[:-1]
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = Numbers(shared.value)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = Numbers(shared.value, COMMON + 1)
         for b in batches:
-            found = [numbers.sequence(text) for text in b["text"]]
-            yield pd.DataFrame({"common": [np.maximum(x, -1).astype(np.int32) for x in found], "others": [x[x < 0] for x in found]})
+            words, rare = [], []
+            for text in b.column("text"):
+                found = tokens_of(text.as_py())
+                own = np.fromiter(map(numbers.__getitem__, found), np.int32, len(found))
+                words.append(np.append(own, np.int32(0)).tobytes())
+                rare.append(np.array([hash_of(found[i]) for i in np.flatnonzero(own > COMMON)], np.uint64).view(np.int64))
+            columns = [b.column(c) for c in kept] + [pa.array(words, pa.binary()), pa.array(rare, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "words", "rare"])
+
+    types = [f"{f.name} {f.dataType.simpleString()}" for f in docs.schema.fields[:-1]]
+    return docs.mapInArrow(run, ", ".join([*types, "words binary", "rare array<long>"]))
+
 
-    return texts.select("text").mapInPandas(run, "common array<int>, others array<long>")
+def _sequence(b: pa.RecordBatch) -> np.ndarray:
+    """The words of all texts of a batch, one text after the other, with an end before and after each."""
+    return np.frombuffer(b"".join([bytes(4), *b.column("words").to_pylist()]), np.int32)
 
 
-def _summed(df: DataFrame, run, shape: tuple[int, ...]) -> np.ndarray:
-    """Sum of the arrays of this shape that ``run`` counts from the record batches of each task."""
+def _summed(df: DataFrame, run, size: int) -> np.ndarray:
+    """Sum of the arrays of this size that ``run`` makes of the record batches."""
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(int(np.prod(shape)), dtype=np.int64)
+        counts = np.zeros(size, dtype=np.int64)
         for b in batches:
-            run(b, counts)
+            counts += run(b)
         met = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(counts[met])], ["cell", "n"])
 
     found = df.mapInArrow(cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(int(np.prod(shape)))
+    counts = np.zeros(size)
     counts[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return counts.reshape(shape)
+    return counts
 
 
-def _flat(b: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
-    """The values of an array column, and the row of each."""
-    column = b.column(name)
-    lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    return column.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(lengths)), lengths)
-
-
-def pair_counts(texts: DataFrame, *groups: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
-    """How often words of each group precede words of each other one in ``numbered`` texts, for
-    each two groupings (of the first and of the second word) by number; -1 is the last group."""
-    shapes = [(int(a.max()) + 1, int(b.max()) + 1) for a, b in groups]
-    starts = np.cumsum([0, *(a * b for a, b in shapes)])
-    shared = texts.sparkSession.sparkContext.broadcast(groups)
-
-    def run(b: pa.RecordBatch, counts: np.ndarray) -> None:
-        words, row = _flat(b, "common")
-        inside = row[1:] == row[:-1]
-        first, second = words[:-1][inside], words[1:][inside]
-        for (of_first, of_second), (_, width), at, end in zip(shared.value, shapes, starts, starts[1:]):
-            counts[at:end] += np.bincount(of_first[first] * width + of_second[second], minlength=end - at)
-
-    cells = _summed(texts.select("common"), run, (int(starts[-1]),))
-    return [cells[at:end].reshape(shape) for at, end, shape in zip(starts, starts[1:], shapes)]
+def _pairs(first: np.ndarray, firsts: int, second: np.ndarray, seconds: int) -> np.ndarray:
+    """How often each value of ``first`` stands beside each one of ``second``, as one row."""
+    return np.bincount(first.astype(np.int64) * seconds + second, minlength=firsts * seconds)
 
 
 def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
@@ -177,14 +177,14 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return member
 
 
-def transitions(pairs: np.ndarray, member: np.ndarray) -> np.ndarray:
-    """log10 probability of each class after each class, discounted and smoothed by the classes' own."""
-    one = np.eye(member.max() + 1)[member]
-    table = one.T @ pairs @ one
+def transitions(table: np.ndarray) -> np.ndarray:
+    """Probability of each class after each class, discounted and smoothed by the classes' own.
+
+    ``table`` counts each class after each class.  The last row is for a word without a class."""
     alone = (table.sum(axis=0) + 1) / (table.sum() + len(table))
-    total = np.maximum(table.sum(axis=1, keepdims=True), 1)
-    kept = np.maximum(table - DISCOUNT, 0) / total
-    return np.log10(kept + (1 - kept.sum(axis=1, keepdims=True)) * alone)
+    table = np.pad(table, ((0, 1), (0, 0)))
+    kept = np.maximum(table - DISCOUNT, 0) / np.maximum(table.sum(axis=1, keepdims=True), 1)
+    return kept + (1 - kept.sum(axis=1, keepdims=True)) * alone
 
 
 def likelihood(table: np.ndarray) -> float:
@@ -205,212 +205,163 @@ def fit_of_classes(table: np.ndarray) -> np.ndarray:
     return np.vstack([np.log(kept / kept.sum(axis=1, keepdims=True)).T, np.log(kept / kept.sum(axis=0))])
 
 
-@dataclass
-class Clustering:
-    """Classes of all training words: ``member`` by number for common words, ``others`` (word,
-    class, n) for the rest; ``table`` has the counts of each class after each class."""
+def cluster(texts: DataFrame, common: int) -> tuple[np.ndarray, np.ndarray]:
+    """Exchange clustering of all words of the ``numbered`` texts, of which ``common`` are common.
 
-    member: np.ndarray
-    others: DataFrame
-    table: np.ndarray
+    Returns the class of every number, ``CLASSES`` where no word has it, and the counts of each
+    class after each class."""
+    texts, context = texts.select("words"), texts.sparkSession.sparkContext
+    none, wide = CLASSES, CLASSES + 1
+    units = min(FREQUENT, common) + 1
+    # Number w is at w // RANGES in range w % RANGES, so common words are dealt to all ranges.
+    width = -(-(COMMON + 1 + PLACES) // RANGES)
 
+    def beside(b: pa.RecordBatch) -> np.ndarray:
+        own = np.minimum(_sequence(b), units)
+        return _pairs(own[:-1], units + 1, own[1:], units + 1)
 
-def cluster(texts: DataFrame, common: int) -> Clustering:
-    """Exchange clustering of all words of the ``numbered`` texts, of which ``common`` are common."""
-    size, none = common + 2, CLASSES
-    every = np.arange(size)
-    # Frequent words first; the last unit is any other word and has no class yet.
-    units = np.minimum(every, min(FREQUENT, common) + 1)
-    member = np.full(size, none)
-    member[: units.max()] = exchange(pair_counts(texts, (units, units))[0][:-1, :-1], CLASSES)
+    member = np.full(width * RANGES, none, dtype=np.uint8)
+    member[:units] = exchange(_summed(texts, beside, (units + 1) ** 2).reshape(units + 1, -1)[:-1, :-1], CLASSES)
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            words = _flat(b, "common")[0].astype(np.int64)
-            at = np.flatnonzero(words < 0)
-            words[at] = _flat(b, "others")[0]
-            yield pa.RecordBatch.from_arrays([pa.array(words[at + k]) for k in (0, -1, 1)], ["word", "before", "after"])
-
-    met = texts.mapInArrow(occurrences, "word long, before long, after long")
-    around = staged(met.groupBy("word").agg(F.collect_list("before").alias("before"), F.collect_list("after").alias("after")), "around")
-    # Neighbours that are both not common.
-    links = staged(around.select("word", F.explode("after").alias("next")).filter("next < 0"), "links")
-
-    def moved(member: np.ndarray, others: DataFrame | None, table: np.ndarray) -> DataFrame:
-        """``around`` with the class that fits each word best."""
-        near = around.withColumn("near", F.array().cast("array<int>"))
-        if others is not None:
-            classes = others.select("word", "class")
-            after = links.join(classes.withColumnRenamed("word", "next"), "next").select("word", "class")
-            before = links.join(classes, "word").select(F.col("next").alias("word"), F.col("class") + CLASSES)
-            near = around.join(after.union(before).groupBy("word").agg(F.collect_list("class").alias("near")), "word", "left")
-        shared = texts.sparkSession.sparkContext.broadcast((member, fit_of_classes(table)))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            member, fit = shared.value
+    def neighbours(member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of each frequent word with the classes after and before it, and of all classes."""
+        shared = context.broadcast(member)
+
+        def run(b: pa.RecordBatch) -> np.ndarray:
+            words = _sequence(b)
+            own, classes = np.minimum(words, units), shared.value[words]
+            after = _pairs(own[:-1], units + 1, classes[1:], wide)
+            before = _pairs(own[1:], units + 1, classes[:-1], wide)
+            return np.concatenate([after, before, _pairs(classes[:-1], wide, classes[1:], wide)])
+
+        counts = _summed(texts, run, (2 * (units + 1) + wide) * wide).reshape(-1, wide)[:, :none]
+        after, before, table = np.split(counts, [units + 1, 2 * (units + 1)])
+        return np.hstack([after[:-1], before[:-1]]), table[:-1]
+
+    def moved(member: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """``member`` with the best class for every word that is not frequent."""
+        fit = np.pad(fit_of_classes(table).reshape(2, none, none), ((0, 0), (0, 1), (0, 0))).reshape(2 * wide, none)
+        shared = context.broadcast(member)
+
+        def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Every use of a word as 4 bytes, by range: where it is, the class before and after it."""
             for b in batches:
-                counts = np.zeros(b.num_rows * 2 * CLASSES)
-                for name, shift in (("after", 0), ("before", CLASSES), ("near", None)):
-                    value, row = _flat(b, name)
-                    if shift is not None:
-                        value = member[np.maximum(value, -1)]
-                        value, row = value[value < none] + shift, row[value < none]
-                    counts += np.bincount(row * 2 * CLASSES + value, minlength=len(counts))
-                best = (counts.reshape(-1, 2 * CLASSES) @ fit).argmax(axis=1).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([b.column("word"), pa.array(best), b.column("before"), b.column("after")], ["word", "class", "before", "after"])
-
-        return staged(near.mapInArrow(run, "word long, class int, before array<long>, after array<long>"), "classes")
-
-    def beside_others(b: pa.RecordBatch, counts: np.ndarray) -> None:
-        """Counts of common words with the classes of other words after and before them."""
-        own = b.column("class").to_numpy()
-        for name, at in (("before", 0), ("after", size * CLASSES)):
-            value, row = _flat(b, name)
-            cells = value[value >= 0] * CLASSES + own[row[value >= 0]]
-            counts[at : at + size * CLASSES] += np.bincount(cells, minlength=size * CLASSES)
-
-    def counted(member: np.ndarray, others: DataFrame | None) -> tuple[np.ndarray, np.ndarray]:
-        """Counts of each common word with the classes after and before it, and the table of all classes."""
-        # One more class keeps the width where no word has it.
-        classes, rows = np.append(member, none), np.append(every, size - 1)
-        after, before = pair_counts(texts, (rows, classes), (classes, rows))
-        around_common = np.stack([after[:, :none], before[:none].T])
-        one = np.eye(CLASSES + 1)[member][:, :none]
-        if others is None:
-            return around_common, one.T @ around_common[0]
-        beside = _summed(others, beside_others, (2, size, CLASSES))
-        around_common[:, -1] = 0
-        around_common += beside
-        table = one.T @ around_common[0] + (one.T @ beside[1]).T
-        first, second = others.select("word", F.col("class").alias("a")), others.select(F.col("word").alias("next"), F.col("class").alias("b"))
-        for r in links.join(first, "word").join(second, "next").groupBy("a", "b").count().collect():
-            table[r["a"], r["b"]] += r["count"]
-        return around_common, table
-
-    others, best = None, None
-    around_common, table = counted(member, None)
+                words = _sequence(b)
+                at, classes = np.flatnonzero(words >= units), shared.value[words].astype(np.int64)
+                own = words[at].astype(np.int64)
+                uses = np.sort((own % RANGES << 32) | (own // RANGES << 16) | (classes[at - 1] << 8) | classes[at + 1])
+                met, starts = np.unique(uses >> 32, return_index=True)
+                offsets = np.append(starts, len(uses)).astype(np.int32) * 4
+                data = pa.py_buffer(uses.astype(np.uint32).tobytes())
+                cells = pa.Array.from_buffers(pa.binary(), len(met), [None, pa.py_buffer(offsets.tobytes()), data])
+                yield pa.RecordBatch.from_arrays([pa.array(met, pa.int32()), cells], ["range", "uses"])
+
+        def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """The classes of each range, whose rows follow each other."""
+            counts, met = np.zeros((width, 2 * wide)), np.zeros(width, dtype=bool)
+
+            def classes(part: int) -> pa.RecordBatch:
+                at, found = np.flatnonzero(met), np.full(width, none, dtype=np.uint8)
+                found[at] = (counts[at] @ fit).argmax(axis=1)
+                counts[at], met[at] = 0, False
+                return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([found.tobytes()])], ["range", "classes"])
+
+            now = None
+            for b in batches:
+                for part, uses in zip(b.column("range").to_pylist(), b.column("uses").to_pylist()):
+                    if now is not None and part != now:
+                        yield classes(now)
+                    now, use = part, np.frombuffer(uses, np.uint32)
+                    at = use >> 16
+                    met[at] = True
+                    np.add.at(counts, (at, use & 255), 1)
+                    np.add.at(counts, (at, wide + (use >> 8 & 255)), 1)
+            if now is not None:
+                yield classes(now)
+
+        uses = texts.mapInArrow(places, "range int, uses binary").repartition("range").sortWithinPartitions("range")
+        new = np.full((width, RANGES), none, dtype=np.uint8)
+        for r in uses.mapInArrow(best, "range int, classes binary").toArrow().to_pylist():
+            new[:, r["range"]] = np.frombuffer(r["classes"], np.uint8)
+        new = new.ravel()
+        new[:units] = member[:units]
+        return new
+
+    best = None
+    around, table = neighbours(member)
     for _ in range(SWEEPS):
-        # Common words move first, then the others beside them.
-        fits = np.hstack(list(around_common)) @ fit_of_classes(table)
-        new = np.append(fits[:-1].argmax(axis=1), none)
-        if others is None:
-            new = np.where(member < none, member, new)
-        others = moved(new, others, table)
-        member = new
-        around_common, table = counted(member, others)
-        if best and likelihood(table) <= likelihood(best.table):
+        if best:
+            # Frequent words move first, then the others beside them.
+            member = np.append((around @ fit_of_classes(table)).argmax(axis=1).astype(np.uint8), member[units:])
+        member = moved(member, table)
+        around, table = neighbours(member)
+        if best and likelihood(table) <= likelihood(best[1]):
             break
-        best = Clustering(member, others.select("word", "class", F.size("before").alias("n")), table)
+        best = member, table
     return best
 
 
-def _looked_up(values: np.ndarray, at: Column) -> Column:
-    """The number at the place ``at`` of a small array."""
-    return F.get(F.lit([float(v) for v in values.ravel()]), at)
-
-
-def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     Tokens are the words and one end.  ``score`` is the log10 probability of the text under
-    the model learned from the texts of ``train``, ``base_score`` that under add-one smoothed
-    word frequencies.  Both give words that training lacks the probability of one more word;
-    such a word takes the class that fits best between its neighbours.
+    the model learned from the texts for which ``learn`` is true, ``base_score`` that under
+    add-one smoothed word frequencies.  Both give words that training lacks the probability of
+    one more word: of the class at the word's place or, where that has none, of any class.
     Null texts count as empty, and an empty text is its end alone.  Repeated rows stay repeated.
     """
-    texts = train.select(F.col("text").cast("binary").alias("text"))
-    counted = staged(word_counts(texts), "words")
-    ends = train.count()
+    docs = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), F.col("text").cast("binary").alias("text"))
+    counted = staged(word_counts(docs.filter("learn")), "words")
+    ends = docs.filter("learn").count()
     totals = counted.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).first()
     train_tokens, kinds = (totals["n"] or 0) + ends, totals["kinds"] + (ends > 0)
-    top = counted.orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
-    common = {w: i for i, w in enumerate(top["word"].to_pylist(), 1)}
-    found = cluster(staged(numbered(texts, common), "numbered"), len(common))
-
-    follow = transitions(found.table, np.arange(CLASSES))
-    # Uses of the end and of each common word, then tokens and distinct words of each class.
-    uses = np.array([ends, *top["n"].to_pylist()])
-    member = found.member[:-1]
-    tokens, words = np.bincount(member, uses, CLASSES), np.bincount(member, uses > 0, CLASSES)
-    for r in found.others.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect():
-        tokens[r["class"]] += r["n"]
-        words[r["class"]] += r["kinds"]
-    held = np.log10(tokens + words + 1)
-    # Beside a word that is not common, a transition waits for the join: the last class adds nothing.
-    wide = np.pad(follow, (0, 1))
-    # Class of a new word by the classes before and after it; where one is not known, all classes count.
-    share = np.log10((tokens + 1) / (tokens + 1).sum())
-    fits = np.vstack([follow, share])[:, None, :] + np.pad(follow, ((0, 0), (0, 1))).T[None] - held
-    of_new = fits.argmax(axis=2)
-    shared = docs.sparkSession.sparkContext.broadcast((common, found.member, wide, np.append(held, 0), np.append(np.log10(uses + 1), 0)))
-    columns = "doc_id long, n_tokens long, known long, seen double, classes double, rare array<long>, before array<int>, after array<int>"
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, member, wide, held, single = shared.value
-        numbers = Numbers(common)
+    top = counted.orderBy(F.desc("n"), "word").limit(COMMON).toArrow().to_pylist()
+    common = {r["word"]: i for i, r in enumerate(top, 1)}
+    texts = staged(numbered(docs, common).withColumn("row", F.monotonically_increasing_id()), "numbered")
+    member, table = cluster(texts.filter("learn"), len(common))
+
+    last = top[-1] if top else {"word": b"", "n": 0}
+    is_rare = (F.col("n") < last["n"]) | ((F.col("n") == last["n"]) & (F.col("word") > F.lit(last["word"])))
+    others = counted.filter(is_rare).select(F.xxhash64("word").alias("word"), "n")
+    shared = docs.sparkSession.sparkContext.broadcast(member)
+
+    def classes_of(b: pa.RecordBatch) -> np.ndarray:
+        places = b.column("word").to_numpy().view(np.uint64) % np.uint64(PLACES)
+        return np.bincount(shared.value[COMMON + 1 + places.astype(np.int64)], minlength=CLASSES + 1)
+
+    words = _summed(others.select("word"), classes_of, CLASSES + 1)[:-1]
+    words += np.bincount(member[(ends == 0) : len(common) + 1], minlength=CLASSES + 1)[:-1]
+    # Tokens, distinct words and one more word of each class.
+    held = table.sum(axis=0) + words + 1
+    follow = transitions(table) / held
+    follow = np.log10(np.hstack([follow, follow.sum(axis=1, keepdims=True)]))
+    # Uses of the end and of common words; those of other words are joined.
+    uses = np.array([ends, *(r["n"] for r in top)])
+    model = docs.sparkSession.sparkContext.broadcast((follow, np.append(np.log10(uses + 1), 0)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        member, (follow, single) = shared.value, model.value
         for b in batches:
-            rows = []
-            for doc_id, text in zip(b["doc_id"], b["text"]):
-                sequence = numbers.sequence(text)
-                own = np.maximum(sequence, -1)
-                classes, seen = member[own], single[own[1:]]
-                at = np.flatnonzero(sequence < 0)
-                rows.append(
-                    (
-                        doc_id,
-                        len(seen),
-                        int((seen > 0).sum()),
-                        float(seen.sum()),
-                        float(wide[classes[:-1], classes[1:]].sum() - held[classes[1:]].sum()),
-                        sequence[at],
-                        classes[at - 1],
-                        classes[at + 1],
-                    )
-                )
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "known", "seen", "classes", "rare", "before", "after"])
-
-    own_id = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    scored = staged(own_id.mapInPandas(run, columns).withColumn("row", F.monotonically_increasing_id()), "scored")
-    # A word whose next one is not common either is followed by it in the array.
-    place = F.transform(
-        "rare",
-        lambda w, i: F.struct(
-            w.alias("word"),
-            F.get("before", i).alias("before"),
-            F.get("after", i).alias("after"),
-            F.when(F.get("after", i) == CLASSES, F.get("rare", i + 1)).alias("next"),
-            F.get("after", i + 1).alias("then"),
-        ),
-    )
-    rare = scored.select("row", F.explode(place).alias("p")).select("row", "p.*")
-
-    def class_of(found: str, before: Column, after: Column) -> Column:
-        return F.coalesce(found, _looked_up(of_new, before * (CLASSES + 1) + after).cast("int"))
-
-    own = class_of("class", F.col("before"), F.col("after"))
-    alone = rare.join(found.others, "word", "left").withColumn("own", own).select(
-        "row",
-        F.when(F.col("n") > 0, 1).otherwise(0).alias("known"),
-        F.log10(F.coalesce("n", F.lit(0)) + 1).alias("seen"),
-        (
-            _looked_up(wide, F.col("before") * (CLASSES + 1) + F.col("own"))
-            + _looked_up(wide, F.col("own") * (CLASSES + 1) + F.col("after"))
-            - _looked_up(held, F.col("own"))
-        ).alias("classes"),
-    )
-    first = found.others.select("word", F.col("class").alias("a"))
-    second = found.others.select(F.col("word").alias("next"), F.col("class").alias("b"))
-    code = class_of("a", F.col("before"), F.lit(CLASSES)) * CLASSES + class_of("b", F.lit(CLASSES), F.col("then"))
-    linked = rare.filter("next is not null").join(first, "word", "left").join(second, "next", "left").select(
-        "row", F.lit(0).alias("known"), F.lit(0.0).alias("seen"), _looked_up(follow, code).alias("classes")
+            words = _sequence(b)
+            classes, own = member[words], np.minimum(words[1:], len(single) - 1)
+            # Every text has an end, so none is without tokens.
+            starts = np.append(0, np.flatnonzero(words[1:] == 0)[:-1] + 1)
+            sums = [np.add.reduceat(x, starts) for x in (np.ones(len(own), np.int64), (single[own] > 0).astype(np.int64), single[own], follow[classes[:-1], classes[1:]])]
+            yield pa.RecordBatch.from_arrays([b.column("row"), b.column("doc_id"), *map(pa.array, sums)], ["row", "doc_id", "n_tokens", "known", "seen", "classes"])
+
+    scored = texts.select("row", "doc_id", "words").mapInArrow(run, "row long, doc_id long, n_tokens long, known long, seen double, classes double")
+    rare = (
+        texts.select("row", F.explode("rare").alias("word"))
+        .join(others, "word")
+        .groupBy("row")
+        .agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_seen"))
     )
-    joined = alone.union(linked).groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "seen", "classes")])
     seen = F.col("seen") + F.coalesce("rare_seen", F.lit(0.0))
-    return scored.select("row", "doc_id", "n_tokens", "known", "seen", "classes").join(joined, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(int(train_tokens)).cast("long").alias("train_tokens"),
         (seen - F.col("n_tokens") * F.log10(F.lit(float(train_tokens + kinds + 1)))).alias("base_score"),
-        (seen + F.col("classes") + F.coalesce("rare_classes", F.lit(0.0))).alias("score"),
+        (seen + F.col("classes")).alias("score"),
     )
