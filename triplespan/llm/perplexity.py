@@ -235,6 +235,7 @@ def cluster(texts: DataFrame, common: int) -> tuple[np.ndarray, np.ndarray]:
             return np.concatenate([after, before, _pairs(classes[:-1], wide, classes[1:], wide)])
 
         counts = _summed(texts, run, (2 * (units + 1) + wide) * wide).reshape(-1, wide)[:, :none]
+        shared.destroy()
         after, before, table = np.split(counts, [units + 1, 2 * (units + 1)])
         return np.hstack([after[:-1], before[:-1]]), table[:-1]
 
@@ -283,6 +284,7 @@ def cluster(texts: DataFrame, common: int) -> tuple[np.ndarray, np.ndarray]:
         new = np.full((width, RANGES), none, dtype=np.uint8)
         for r in uses.mapInArrow(best, "range int, classes binary").toArrow().to_pylist():
             new[:, r["range"]] = np.frombuffer(r["classes"], np.uint8)
+        shared.destroy()
         new = new.ravel()
         new[:units] = member[:units]
         return new
