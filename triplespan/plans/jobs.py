@@ -18,7 +18,7 @@ from triplespan.operators import matching as M
 from triplespan.operators import mining as MI
 from triplespan.operators import stats as S
 from triplespan.operators import pages as P
-from triplespan.operators import ranking
+from triplespan.operators import ranking, recognition
 from triplespan.operators.linking import mention_outcomes, suggested_relations
 from triplespan.operators.pairs import PAIR_COLUMNS, new_facts, pair_relations, pair_sightings
 from triplespan.operators.patterns import SAME_BIRTH_PLACE, Pattern, match_patterns
@@ -479,6 +479,32 @@ def classify_relations(spark: SparkSession, base: str) -> DataFrame:
     return predicted
 
 
+def recognise_entities(spark: SparkSession, base: str) -> DataFrame:
+    """Names in the texts of every fifth subject of the named-entity corpus, each with a type, found
+    from the text alone by models learned from the other subjects.  The models are saved in the
+    folders ``name_tagger`` and ``name_types``, to be applied to other texts."""
+    out = run_folder(spark, "recognise_entities")
+    extract_entities(spark, base).write.parquet(f"{out}/corpus")
+    sentence_table(spark, base).write.parquet(f"{out}/sentences")
+    corpus, sentences = spark.read.parquet(f"{out}/corpus"), spark.read.parquet(f"{out}/sentences")
+    held_out = CL.held_out_subjects(corpus)
+    training = corpus.join(held_out, "subject", "left_anti")
+    if training.isEmpty():
+        return corpus.select(*RELATION_COLUMNS).limit(0)
+    tagger = publish(spark, export_folder(spark, "name_tagger"), recognition.train(sentences, training).save)
+    types = publish(spark, export_folder(spark, "name_types"), CL.train(training).save)
+    new = sentences.join(held_out.withColumnRenamed("subject", "subj"), "subj", "left_semi")
+    recognise(spark, new, tagger, types).write.parquet(f"{out}/found")
+    return spark.read.parquet(f"{out}/found")
+
+
+def recognise(spark: SparkSession, sentences: DataFrame, tagger: str, types: str) -> DataFrame:
+    """The names in ``sentences`` (subj, sent_id, tokens) with their types, in the columns of the
+    corpora, by the models saved at the paths ``tagger`` and ``types``."""
+    found = recognition.find_names(PipelineModel.load(tagger), sentences)
+    return CL.predict(PipelineModel.load(types), found).withColumnRenamed("predicted", "relation").select(*RELATION_COLUMNS)
+
+
 # ---- corpus mining -----------------------------------------------------------------------
 
 LEFT_SUPPORT = 0.3
