@@ -106,6 +106,12 @@ def test_benchmark_items(spark, odd_docs, no_docs):
     assert benchmarks.find_items(no_docs, items).count() == 0
 
 
+def test_near_copies_broadcast_no_table(spark, odd_docs, capsys):
+    simhash.near_copies(odd_docs).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_near_copies_of_items_equal_brute_force(spark):
     def shingles(words: list[str]) -> Counter:
         return Counter(zip(*(words[k:] for k in range(5))))

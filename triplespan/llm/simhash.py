@@ -9,6 +9,9 @@ A group of near copies can put very many fingerprints under one variant.  Finger
 such crowded variants are linked without listing pairs: two fingerprints differ in at most
 two bits exactly when flipping at most one bit of each can give the same value, and at most
 65 fingerprints reach one value.  All of them link to the smallest of them.
+
+Tables of fingerprints grow with the documents but take little room in files, so their joins
+are merged: the driver never gathers one of them to broadcast it.
 """
 
 from __future__ import annotations
@@ -81,11 +84,11 @@ def link_fingerprints(fps: DataFrame) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints (column fp) at two or fewer differing bits."""
     variants = _variants(fps)
     shared = variants.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = staged(variants.join(shared, "key"), "variants")
+    members = staged(variants.join(shared.hint("merge"), "key"), "variants")
     few = members.filter(F.col("n") <= CROWDED)
     pairs = (
         few.select("key", F.col("fp").alias("a"))
-        .join(few.select("key", F.col("fp").alias("b")), "key")
+        .join(few.select("key", F.col("fp").alias("b")).hint("merge"), "key")
         .filter((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS))
         .select("a", "b")
     )
@@ -113,12 +116,12 @@ def near_copies(docs: DataFrame, shingle: int = 3) -> DataFrame:
     links = link_fingerprints(groups.select("fp"))
     linked = connected_components(links)
     # The smallest document of a component, from the fingerprints that belong to it.
-    members = groups.join(linked, groups.fp == linked.node, "left").select(
+    members = groups.join(linked.hint("merge"), groups.fp == linked.node, "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("component")
     )
     roots = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    by_print = members.join(roots, "component").select("fp", "component_id")
-    return prints.join(by_print, "fp").select(
+    by_print = members.join(roots.hint("merge"), "component").select("fp", "component_id")
+    return prints.join(by_print.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
