@@ -16,6 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     that label (pointer jumping), so chains of links shorten by half in a pass.  Labels are
     written after each pass; only the number of changes reaches the driver.  Empty links
     give an empty result; repeated links and links of a node to itself do no harm.
+
+    Links and labels compress so well that Spark takes large ones for small and would build
+    hash tables of them on the driver in every pass, so they are merged instead.
     """
     both = staged(
         links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
@@ -24,14 +27,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = staged(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("label")), "labels")
     while True:
         nearest = (
-            both.join(labels, both.b == labels.node)
+            both.join(labels.hint("merge"), both.b == labels.node)
             .groupBy(F.col("a").alias("node"))
             .agg(F.min("label").alias("near"))
         )
-        hooked = labels.join(nearest, "node").select("node", "label", F.least("label", "near").alias("next"))
+        hooked = labels.join(nearest.hint("merge"), "node").select("node", "label", F.least("label", "near").alias("next"))
         parents = labels.select(F.col("node").alias("next"), F.col("label").alias("above"))
         step = staged(
-            hooked.join(parents, "next").select("node", F.least("next", "above").alias("new"), "label"), "labels"
+            hooked.join(parents.hint("merge"), "next").select("node", F.least("next", "above").alias("new"), "label"), "labels"
         )
         changed = step.filter(F.col("new") != F.col("label")).limit(1).count()
         labels = step.select("node", F.col("new").alias("label"))
