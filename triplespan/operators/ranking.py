@@ -26,7 +26,8 @@ def rank_nodes(edges: DataFrame, damping: float = 0.85, error: float = 1e-3) ->
     all rounds from there on add no more than d times all visits of a node: d walks started at
     every node would do as much.  So the rounds end when d is a third of ``error``.
 
-    Every round is written and read back, so lineage and plans do not grow with the rounds.
+    Every round is written and read back, so lineage and plans do not grow with the rounds.  The
+    rounds know nodes by number, as every link passes a shuffle in each of them.
     """
     spark = edges.sparkSession
     folder = run_folder(spark, "rank_nodes")
@@ -36,23 +37,27 @@ def rank_nodes(edges: DataFrame, damping: float = 0.85, error: float = 1e-3) ->
         return spark.read.parquet(f"{folder}/{name}")
 
     edges = stage(edges.select("source", "target"), "edges")
+    ends = edges.select(F.col("source").alias("node")).union(edges.select("target")).distinct()
+    nodes = stage(ends.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    for end in ("source", "target"):
+        edges = edges.join(nodes.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("id", end)
+    edges = stage(edges, "links")
     leaving = edges.groupBy("source").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
     weighted = stage(edges.join(leaving, "source"), "weighted")
-    nodes = edges.select(F.col("source").alias("node")).union(edges.select("target")).distinct()
     # All visits so far, and those of the last round.
-    visits = stage(nodes.select("node", F.lit(1.0).alias("total"), F.lit(1.0).alias("last")), "round-0")
+    visits = stage(nodes.select("id", F.lit(1.0).alias("total"), F.lit(1.0).alias("last")), "round-0")
     most, number = 1.0, 0
     while most > error / 3:
         number += 1
-        moving = visits.filter("last > 0").select(F.col("node").alias("source"), "last")
+        moving = visits.filter("last > 0").select(F.col("id").alias("source"), "last")
         arriving = (
             weighted.join(moving, "source")
-            .groupBy(F.col("target").alias("node"))
+            .groupBy(F.col("target").alias("id"))
             .agg(F.sum(F.col("last") * F.col("share")).alias("arrived"))
         )
         arrived = F.coalesce("arrived", F.lit(0.0))
-        added = visits.join(arriving, "node", "left").select("node", (F.col("total") + arrived).alias("total"), arrived.alias("last"))
+        added = visits.join(arriving, "id", "left").select("id", (F.col("total") + arrived).alias("total"), arrived.alias("last"))
         visits = stage(added, f"round-{number}")
         most = visits.agg(F.max("last")).first()[0] or 0.0
     total = visits.agg(F.sum("total")).first()[0] or 1.0
-    return visits.select("node", (F.col("total") / F.lit(total)).alias("rank"))
+    return visits.join(nodes, "id").select("node", (F.col("total") / F.lit(total)).alias("rank"))
