@@ -6,6 +6,8 @@ import collections
 import itertools
 import math
 
+from pyspark.sql import functions as F
+
 from triplespan.functions.contexts import context_tokens
 from triplespan.operators import mining as MI
 from triplespan.operators.stats import distinct_terms
@@ -136,3 +138,12 @@ def test_distinct_terms_and_trailing_blanks(spark):
     assert rows.first()["left"] == ["a", "b", "\n"]
     found = {r.relation: (r.left_terms, r.right_terms) for r in distinct_terms(rows).collect()}
     assert found == {"r": (3, 1), "q": (0, 1)}
+
+
+def test_larger_inputs_have_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(MI, "PARTITION_ROWS", 10)
+    seen = []
+    monkeypatch.setattr(MI, "spread", lambda df, parts: seen.append(parts) or df)
+    rows = spark.range(0, 200, 1, 1).select(F.array(F.lit("a"), F.col("id").cast("string")).alias("items"))
+    assert [tuple(r) for r in MI.frequent_itemsets(rows, "items", 0.5).collect()] == [(["a"], 200)]
+    assert seen == [20]

@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplespan.functions.contexts import context_tokens, token_set
+from triplespan.sources.layout import spread
 from triplespan.vocab import RELATION_COLUMNS
 
 VOCABULARY_SIZE = 100
 RARE_FRACTION = 0.7
+# Most transactions in one partition of an FP-growth run, on average.
+PARTITION_ROWS = 50_000
 
 
 def with_tokens(df: DataFrame) -> DataFrame:
@@ -37,10 +40,13 @@ def with_sets(df: DataFrame) -> DataFrame:
 
 
 def fp_growth(transactions: DataFrame, items_col: str, support: float, confidence: float = 0.8):
-    """Fit FP-growth on a column of distinct-item arrays."""
-    return FPGrowth(itemsCol=items_col, minSupport=support, minConfidence=confidence).fit(
-        transactions.select(items_col)
-    )
+    """Fit FP-growth on a column of distinct-item arrays.
+
+    FP-growth keeps its input in memory, a partition at a time, and item sets take far more room
+    there than in files.  So partitions are bounded by rows: a larger input has more of them."""
+    items = transactions.select(items_col)
+    parts = max(items.sparkSession.sparkContext.defaultParallelism, math.ceil(items.count() / PARTITION_ROWS))
+    return FPGrowth(itemsCol=items_col, minSupport=support, minConfidence=confidence).fit(spread(items, parts))
 
 
 def frequent_itemsets(transactions: DataFrame, items_col: str, support: float) -> DataFrame:
