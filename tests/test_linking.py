@@ -10,6 +10,7 @@ from test_extraction import TRIPLE, O, R, _abstract, _label, _rel, _tables
 
 from triplespan.operators.linking import mention_outcomes, suggested_relations
 from triplespan.operators.pairs import new_facts, pair_relations, pair_sightings
+from triplespan.operators.repeats import short_forms
 from triplespan.plans import jobs
 from triplespan.plans.extraction import RelationPlan
 from triplespan.session import export_folder, run_folder
@@ -123,3 +124,11 @@ def test_pairs_from_text_files(spark, sf001):
     export = current(spark, export_folder(spark, "extract_pair_relations"))
     written = spark.read.csv(export, sep="\t", header=True, multiLine=True)
     assert written.columns == rows.columns and written.count() == rows.count()
+
+
+def test_names_of_one_word_have_no_short_forms(spark):
+    rows = [("", "s", 1, st, st + name.count(" "), name) for st, name in ((1, "the"), (2, "ann"), (4, "the bank of bern"))]
+    full = spark.createDataFrame(rows, "scope string, subj string, sent_id int, st int, en int, key string")
+    assert {(r.name, r.key) for r in short_forms(full).collect()} == {
+        ("the bank of bern", form) for form in ("bank", "bank of", "bank of bern", "of bern", "bern")
+    }
